@@ -9,8 +9,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from .operators import counts, periods, products
+from .operators import checks, counts, marts, periods, products, reports
+from .plans import refresh
 from .plans.run import ShrinkageRun
+from .plans.tables import BUCKET_COLUMNS, with_buckets, work_root, write_parquet
 from .rules import DEFAULT_AS_OF
 from .sources import LazySources, read_table
 
@@ -172,3 +174,136 @@ def product_mart(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> D
     """The per-store, per-product report."""
     return full_run(spark, source_dir, as_of).product_mart
 
+
+
+# Reports -------------------------------------------------------------------------------
+def loss_by_move_type(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Loss per store and movement type for both periods."""
+    return reports.loss_by_move_type(full_run(spark, source_dir, as_of).loss_base)
+
+
+def loss_by_category_level2(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Loss and sales per store and level-2 category for both periods."""
+    run = full_run(spark, source_dir, as_of)
+    return reports.loss_by_category_level2(run.loss_base, run.sales_base, run.category_level2)
+
+
+def regional_loss_rollup(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Store-mart loss and sales rolled up supervisor -> regional group -> director -> chain."""
+    return reports.regional_loss_rollup(full_run(spark, source_dir, as_of).store_mart_full)
+
+
+def severity_by_region(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Stores per regional group and severity band."""
+    return reports.severity_by_region(full_run(spark, source_dir, as_of).store_mart)
+
+
+def top_loss_products_per_store(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF, k: int = 10) -> DataFrame:
+    """The k products with the largest current loss per store."""
+    return reports.top_loss_products_per_store(full_run(spark, source_dir, as_of).product_mart, k)
+
+
+def top_loss_stores(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF, k: int = 20) -> DataFrame:
+    """The k stores with the highest current loss-to-sales index."""
+    return reports.top_loss_stores(full_run(spark, source_dir, as_of).store_mart_full, k)
+
+
+def loss_trend_by_store(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Whether each store's daily loss rose or fell between its two periods."""
+    return reports.loss_trend_by_store(full_run(spark, source_dir, as_of).store_mart_full)
+
+
+def period_loss_all_counts(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Loss and sales for every period between consecutive counts in the look-back."""
+    run = full_run(spark, source_dir, as_of)
+    s = run.sources
+    return reports.period_loss_all_counts(s.stock_moves, s.sales_ledger, run.eligible_products, run.monthly_counts)
+
+
+def count_adjustment_summary(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Marker rows, products and net value of each monthly count."""
+    run = full_run(spark, source_dir, as_of)
+    return reports.count_adjustment_summary(run.sources.stock_moves, run.monthly_counts)
+
+
+def security_profile_loss(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Current loss and sales per combination of store security measures."""
+    return reports.security_profile_loss(full_run(spark, source_dir, as_of).store_mart)
+
+
+def category_rollup_all_levels(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Chain-wide loss and sales at category levels one to three."""
+    run = full_run(spark, source_dir, as_of)
+    s = run.sources
+    return reports.category_rollup_all_levels(run.loss_base, run.sales_base, s.products, s.categories)
+
+
+def monthly_loss_and_sales(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Loss and sales per store and calendar month over the look-back."""
+    run = full_run(spark, source_dir, as_of)
+    s = run.sources
+    return reports.monthly_loss_and_sales(s.stock_moves, s.sales_ledger, run.eligible_products, as_of)
+
+
+# Checks --------------------------------------------------------------------------------
+def validate_dimension_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Dimension keys held by more than one row."""
+    s = LazySources(spark, source_dir)
+    return checks.validate_dimension_keys(s.store_roster, s.store_security, s.products, s.categories)
+
+
+def orphan_moves(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Ledger rows whose product or store has no master or roster row."""
+    s = LazySources(spark, source_dir)
+    return checks.orphan_moves(s.stock_moves, s.sales_ledger, s.products, s.store_roster)
+
+
+def duplicate_ledger_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Ledger line ids delivered more than once."""
+    s = LazySources(spark, source_dir)
+    return checks.duplicate_ledger_rows(s.stock_moves, s.sales_ledger)
+
+
+def late_moves_report(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Loss rows that reached the ledger after the count closing their period."""
+    run = full_run(spark, source_dir, as_of)
+    return checks.late_moves_report(run.sources.stock_moves, run.calendar_for_join, run.eligible_products, as_of)
+
+
+def stores_without_counts(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Roster stores with fewer than three counts in the look-back."""
+    run = full_run(spark, source_dir, as_of)
+    return checks.stores_without_counts(run.sources.store_roster, run.monthly_counts)
+
+
+def sales_without_loss_stores(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Mart stores with sales but no count dates."""
+    run = full_run(spark, source_dir, as_of)
+    return checks.sales_without_loss_stores(run.store_mart, run.count_calendar)
+
+
+def mart_consistency_check(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Store and measure pairs where the product mart does not add up to the store mart."""
+    run = full_run(spark, source_dir, as_of)
+    return checks.mart_consistency_check(run.store_mart_full, run.product_mart)
+
+
+# Writers -------------------------------------------------------------------------------
+def refresh_full(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF, root: str | None = None) -> DataFrame:
+    """First load of both marts under `root` (default: a new folder in the shared
+    checkpoint folder); returns the published store mart read back."""
+    root = root or work_root(spark, "marts")
+    return refresh.refresh(spark, LazySources(spark, source_dir), root, as_of, mode="full").store_mart()
+
+
+def refresh_auto(spark: SparkSession, source_dir: str, root: str, as_of=DEFAULT_AS_OF, mode: str = "auto") -> DataFrame:
+    """Full load when the marts under `root` are missing, daily refresh otherwise."""
+    return refresh.refresh(spark, LazySources(spark, source_dir), root, as_of, mode=mode).store_mart()
+
+
+def write_hash_buckets(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF, path: str | None = None) -> DataFrame:
+    """Write the product mart in 10 store x 16 product hash buckets; return it read back."""
+    path = path or work_root(spark, "product_mart_buckets")
+    mart = full_run(spark, source_dir, as_of).product_mart
+    write_parquet(with_buckets(mart), path, partition_by=BUCKET_COLUMNS)
+    return spark.read.parquet(path).select(*marts.PRODUCT_MART_COLUMNS, *BUCKET_COLUMNS)

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from .operators import checks, counts, marts, periods, products, reports
+from .operators import approx, checks, counts, marts, periods, products, reports
 from .plans import refresh
 from .plans.run import ShrinkageRun
 from .plans.tables import BUCKET_COLUMNS, with_buckets, work_root, write_parquet
@@ -307,3 +307,26 @@ def write_hash_buckets(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF
     mart = full_run(spark, source_dir, as_of).product_mart
     write_parquet(with_buckets(mart), path, partition_by=BUCKET_COLUMNS)
     return spark.read.parquet(path).select(*marts.PRODUCT_MART_COLUMNS, *BUCKET_COLUMNS)
+
+
+# Approximate summaries and samples -----------------------------------------------------
+def approx_loss_index_quantiles(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Approximate quantiles of the stores' current loss-to-sales index."""
+    return approx.approx_loss_index_quantiles(full_run(spark, source_dir, as_of).store_mart_full)
+
+
+def approx_distinct_products_by_store(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Estimated distinct products moved per store over the whole ledger."""
+    return approx.approx_distinct_products_by_store(read_table(spark, source_dir, "stock_moves"))
+
+
+def approx_top_loss_products(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF, k: int = 20) -> DataFrame:
+    """Chain-wide products carrying the most unknown loss over the look-back."""
+    run = full_run(spark, source_dir, as_of)
+    s = run.sources
+    return approx.top_loss_products(s.stock_moves, run.eligible_products, s.products, as_of, k)
+
+
+def sample_loss_moves(spark: SparkSession, source_dir: str, fraction: float = 0.01, seed: int = 42) -> DataFrame:
+    """Bernoulli sample of the unknown-loss movements."""
+    return approx.sample_loss_moves(read_table(spark, source_dir, "stock_moves"), fraction, seed)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ..functions import event_date, signed_move_value
 from ..rules import RULES, Rules
-from . import counts, marts, periods, rollups
+from . import counts, marts, periods, products, rollups
 
 STORE_MEASURES = tuple(rollups.loss_columns()) + tuple(rollups.sales_columns())
 
@@ -259,3 +259,91 @@ __all__ = [
     "stores_without_counts",
     "validate_dimension_keys",
 ]
+
+
+# DuckDB statements stating what the checks return at the default run date 2025-01-03.
+VALIDATE_DIMENSION_KEYS_SQL = """
+select 'store_roster' as table_name, cast(store_id as varchar) as key_value, count(*) as row_count
+from store_roster where store_id is not null group by 2 having count(*) > 1
+union all
+select 'store_security', cast(store_id as varchar), count(*) from store_security where store_id is not null group by 2 having count(*) > 1
+union all
+select 'products', cast(product_id as varchar), count(*) from products where product_id is not null group by 2 having count(*) > 1
+union all
+select 'categories', category_code, count(*) from categories where category_code is not null group by 2 having count(*) > 1
+"""
+
+
+def _orphan_sql(ledger: str, reason: str, key: str, known: str) -> str:
+    return f"""
+select * from (
+  select '{ledger}' as ledger, '{reason}' as reason, count(*) as row_count, count(distinct {key}) as key_count
+  from {ledger} where {key} not in (select {key} from {known})) t
+where row_count > 0"""
+
+
+ORPHAN_MOVES_SQL = "\nunion all".join(
+    _orphan_sql(ledger, reason, key, known)
+    for ledger in ("stock_moves", "sales_ledger")
+    for reason, key, known in (("unknown_product", "product_id", "products"), ("unknown_store", "store_id", "store_roster"))
+)
+
+DUPLICATE_LEDGER_ROWS_SQL = """
+select 'stock_moves' as ledger, move_id as row_id, sum(n) as copies, count(*) = 1 as identical
+from (select move_id, n from (select *, count(*) as n from stock_moves group by all)) v
+group by move_id having sum(n) > 1
+union all
+select 'sales_ledger', sale_id, sum(n), count(*) = 1
+from (select sale_id, n from (select *, count(*) as n from sales_ledger group by all)) v
+group by sale_id having sum(n) > 1
+"""
+
+LATE_MOVES_REPORT_SQL = f"""
+with cal as ({counts.COUNT_CALENDAR_SQL}),
+     r as (select store_id, cast(occurred_at as date) as day, cast(loaded_at as date) as loaded,
+                  {periods.SIGNED_VALUE_SQL} as value
+           from stock_moves
+           where {periods.UNKNOWN_LOSS_PREDICATE_SQL} and occurred_at >= timestamp '2023-01-03 00:00:00'
+             and product_id in (select product_id from ({products.ELIGIBLE_PRODUCTS_SQL}) e)),
+     t as (select r.store_id,
+                  count(case when day > d2 and day <= d1 and loaded > d1 then 1 end) as late_rows_cur,
+                  sum(case when day > d2 and day <= d1 and loaded > d1 then value end) as late_value_cur,
+                  count(case when day > d3 and day <= d2 and loaded > d2 then 1 end) as late_rows_prev,
+                  sum(case when day > d3 and day <= d2 and loaded > d2 then value end) as late_value_prev
+           from r join cal c on r.store_id = c.store_id group by 1)
+select * from t where late_rows_cur + late_rows_prev > 0
+"""
+
+STORES_WITHOUT_COUNTS_SQL = f"""
+select r.store_id, cast(count(m.store_id) as int) as counts, max(m.count_date) as last_count
+from (select distinct store_id from store_roster) r left join ({counts.MONTHLY_COUNTS_SQL}) m on r.store_id = m.store_id
+group by 1 having count(m.store_id) < 3
+"""
+
+SALES_WITHOUT_LOSS_STORES_SQL = f"""
+select distinct sm.store_id, sm.sales_cur, sm.sales_prev,
+       sm.store_id in (select store_id from ({counts.COUNT_CALENDAR_SQL}) c) as counted
+from ({marts.STORE_MART_SQL}) sm
+where sm.d1 is null and (sm.sales_cur is not null or sm.sales_prev is not null)
+"""
+
+_MEASURE_LIST = ", ".join(STORE_MEASURES)
+
+MART_CONSISTENCY_CHECK_SQL = f"""
+with st as (select distinct coalesce(l.store_id, s.store_id) as store_id,
+                   {", ".join("l." + c for c in rollups.loss_columns())}, {", ".join("s." + c for c in rollups.sales_columns())}
+            from ({rollups.LOSS_BY_STORE_SQL}) l full join ({rollups.SALES_BY_STORE_SQL}) s on l.store_id = s.store_id
+            where coalesce(l.store_id, s.store_id) in (select store_id from store_roster)),
+     pm as (select distinct * from ({marts.PRODUCT_MART_SQL}) x),
+     ps as (select store_id, {", ".join(f"sum({c}) as {c}" for c in STORE_MEASURES)} from pm group by store_id),
+     su as (unpivot (select store_id, {", ".join(f"cast({c} as varchar) as {c}" for c in STORE_MEASURES)} from st)
+            on {_MEASURE_LIST} into name measure value store_value),
+     pu as (unpivot (select store_id, {", ".join(f"cast({c} as varchar) as {c}" for c in STORE_MEASURES)} from ps)
+            on {_MEASURE_LIST} into name measure value product_sum)
+select st_ids.store_id, m.measure, su.store_value, pu.product_sum
+from (select distinct store_id from st) st_ids
+cross join (select unnest([{", ".join(f"'{c}'" for c in STORE_MEASURES)}]) as measure) m
+left join su on su.store_id = st_ids.store_id and su.measure = m.measure
+left join pu on pu.store_id = st_ids.store_id and pu.measure = m.measure
+where su.store_value is distinct from pu.product_sum
+"""

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ..functions import derived_category_key, event_date, month_start, safe_divide, signed_move_value
 from ..rules import RULES, Rules
-from . import periods
+from . import counts, marts, periods, products, rollups
 from .counts import count_markers
 
 
@@ -263,3 +263,140 @@ def monthly_loss_and_sales(moves: DataFrame, sales: DataFrame, eligible: DataFra
     sale = monthly(periods.lookback_moves(sales, as_of, rules), F.col("amount"), "sales")
     return loss.join(sale, ["store_id", "month"], "full").select("store_id", "month", "loss", "sales")
 
+
+
+# DuckDB statements stating what the reports return at the default run date 2025-01-03.
+
+LOSS_BY_MOVE_TYPE_SQL = f"""
+select store_id, move_type, count(distinct product_id) as products,
+       sum(loss_cur) as loss_cur, sum(loss_prev) as loss_prev
+from ({rollups.LOSS_BASE_SQL}) b group by 1, 2
+"""
+
+_BASE_ROWS_SQL = f"""
+select store_id, product_id, loss_cur, loss_prev,
+       cast(null as decimal(38, 2)) as sales_cur, cast(null as decimal(38, 2)) as sales_prev
+from ({rollups.LOSS_BASE_SQL}) lb
+union all
+select store_id, product_id, cast(null as decimal(38, 4)), cast(null as decimal(38, 4)), sales_cur, sales_prev
+from ({rollups.SALES_BASE_SQL}) sb
+"""
+
+LOSS_BY_CATEGORY_LEVEL2_SQL = f"""
+select r.store_id, l2.level2_code, l2.level2_name,
+       sum(r.loss_cur) as loss_cur, sum(r.loss_prev) as loss_prev,
+       sum(r.sales_cur) as sales_cur, sum(r.sales_prev) as sales_prev
+from ({_BASE_ROWS_SQL}) r left join ({products.CATEGORY_LEVEL2_SQL}) l2 on r.product_id = l2.product_id
+group by 1, 2, 3
+"""
+
+REGIONAL_LOSS_ROLLUP_SQL = f"""
+select case grouping(director, regional_group, supervisor)
+         when 0 then 'supervisor' when 1 then 'regional_group' when 3 then 'director' else 'chain' end as level,
+       director, regional_group, supervisor, count(distinct store_id) as stores,
+       sum(loss_cur) as loss_cur, sum(loss_prev) as loss_prev, sum(sales_cur) as sales_cur, sum(sales_prev) as sales_prev,
+       sum(loss_cur) / nullif(sum(sales_cur), 0) as index_cur
+from ({marts.STORE_MART_SQL}) sm
+group by rollup (director, regional_group, supervisor)
+"""
+
+SEVERITY_BY_REGION_SQL = f"""
+select regional_group, severity, count(distinct store_id) as stores from ({marts.STORE_MART_SQL}) sm group by 1, 2
+"""
+
+TOP_LOSS_PRODUCTS_PER_STORE_SQL = f"""
+with pm as (select distinct store_id, product_id, loss_cur, sales_cur from ({marts.PRODUCT_MART_SQL}) x
+            where loss_cur is not null),
+     ranked as (select *, row_number() over (partition by store_id order by loss_cur desc, product_id) as rank from pm)
+select store_id, cast(rank as int) as rank, product_id, loss_cur, sales_cur from ranked where rank <= 10
+"""
+
+TOP_LOSS_STORES_SQL = f"""
+with sm as (select distinct s.store_id, s.loss_cur, s.sales_cur, i.index_cur, s.severity
+            from ({marts.STORE_MART_SQL}) s join ({marts.STORE_LOSS_INDEX_SQL}) i on s.store_id = i.store_id
+            where i.index_cur is not null),
+     ranked as (select *, row_number() over (order by index_cur desc, store_id) as rank from sm)
+select cast(rank as int) as rank, store_id, loss_cur, sales_cur, index_cur, severity from ranked where rank <= 20
+"""
+
+LOSS_TREND_BY_STORE_SQL = f"""
+with sm as (select distinct store_id, d1, d2, d3, loss_cur, loss_prev from ({marts.STORE_MART_SQL}) x),
+     t as (select *, loss_cur * (d2 - d3) - loss_prev * (d1 - d2) as num, (d1 - d2) * (d2 - d3) as den from sm)
+select store_id, d1, d2, d3,
+       loss_cur / nullif(d1 - d2, 0) as daily_loss_cur, loss_prev / nullif(d2 - d3, 0) as daily_loss_prev,
+       cast(num as double) / den as daily_change,
+       case when num > 0 then 'up' when num < 0 then 'down' when num = 0 then 'flat' end as trend
+from t
+"""
+
+_ELIGIBLE_IDS_SQL = f"select product_id from ({products.ELIGIBLE_PRODUCTS_SQL}) e"
+
+PERIOD_LOSS_ALL_COUNTS_SQL = f"""
+with mc as ({counts.MONTHLY_COUNTS_SQL}),
+     p as (select store_id, lag(count_date) over (partition by store_id order by count_date) as period_start,
+                  count_date as period_end from mc),
+     l as (select store_id, cast(occurred_at as date) as day, 
+                  case when starts_with(move_type, 'E') then -(quantity * unit_cost) else quantity * unit_cost end as value
+           from stock_moves
+           where regexp_matches(move_type, '^.[AO96]$') and document is not null
+             and not contains(document, 'INVT.INI.EF') and loss_reason is null
+             and product_id in ({_ELIGIBLE_IDS_SQL})),
+     s as (select store_id, cast(occurred_at as date) as day, amount from sales_ledger
+           where product_id in ({_ELIGIBLE_IDS_SQL}))
+select p.store_id, p.period_start, p.period_end, cast(p.period_end - p.period_start as int) as days,
+       (select sum(value) from l where l.store_id = p.store_id and l.day > p.period_start and l.day <= p.period_end) as loss,
+       (select sum(amount) from s where s.store_id = p.store_id and s.day > p.period_start and s.day <= p.period_end) as sales
+from p where p.period_start is not null
+"""
+
+COUNT_ADJUSTMENT_SUMMARY_SQL = f"""
+with mc as ({counts.MONTHLY_COUNTS_SQL}),
+     k as (select store_id, product_id, cast(occurred_at as date) as day,
+                  case when starts_with(move_type, 'E') then -(quantity * unit_cost) else quantity * unit_cost end as value
+           from stock_moves where {counts.MARKER_PREDICATE_SQL})
+select mc.store_id, mc.count_date, count(*) as marker_rows, count(distinct k.product_id) as products,
+       sum(k.value) as net_value, sum(case when k.value > 0 then k.value end) as shortage_value
+from mc join k on k.store_id = mc.store_id and k.day = mc.count_date
+group by 1, 2
+"""
+
+SECURITY_PROFILE_LOSS_SQL = f"""
+with sm as (select distinct store_id, upper(trim(antitheft_gates)) as antitheft_gates,
+                   upper(trim(prevention_agent)) as prevention_agent, upper(trim(roving_guard)) as roving_guard,
+                   upper(trim(prevention_inspector)) as prevention_inspector, loss_cur, sales_cur
+            from ({marts.STORE_MART_SQL}) x)
+select antitheft_gates, prevention_agent, roving_guard, prevention_inspector, count(distinct store_id) as stores,
+       sum(loss_cur) as loss_cur, sum(sales_cur) as sales_cur, sum(loss_cur) / nullif(sum(sales_cur), 0) as index_cur
+from sm group by 1, 2, 3, 4
+"""
+
+CATEGORY_ROLLUP_ALL_LEVELS_SQL = f"""
+with r as ({_BASE_ROWS_SQL}),
+     pr as (select r.*, p.category_code as code from r join products p on r.product_id = p.product_id),
+     nodes as (
+       select 1 as level, substr(code, 1, 1) || '.000.000.00.00.00.00.00' as category_code, loss_cur, loss_prev, sales_cur, sales_prev from pr
+       union all
+       select 2, substr(code, 1, 5) || '.000.00.00.00.00.00', loss_cur, loss_prev, sales_cur, sales_prev from pr
+       union all
+       select 3, substr(code, 1, 9) || '.00.00.00.00.00', loss_cur, loss_prev, sales_cur, sales_prev from pr)
+select n.level, n.category_code, c.category_name,
+       sum(n.loss_cur) as loss_cur, sum(n.loss_prev) as loss_prev, sum(n.sales_cur) as sales_cur, sum(n.sales_prev) as sales_prev
+from nodes n left join categories c on c.category_code = n.category_code
+group by 1, 2, 3
+"""
+
+MONTHLY_LOSS_AND_SALES_SQL = f"""
+with l as (select store_id, cast(date_trunc('month', occurred_at) as date) as month,
+                  sum(case when starts_with(move_type, 'E') then -(quantity * unit_cost) else quantity * unit_cost end) as loss
+           from stock_moves
+           where regexp_matches(move_type, '^.[AO96]$') and document is not null
+             and not contains(document, 'INVT.INI.EF') and loss_reason is null
+             and occurred_at >= timestamp '2023-01-03 00:00:00' and product_id in ({_ELIGIBLE_IDS_SQL})
+           group by 1, 2),
+     s as (select store_id, cast(date_trunc('month', occurred_at) as date) as month, sum(amount) as sales
+           from sales_ledger
+           where occurred_at >= timestamp '2023-01-03 00:00:00' and product_id in ({_ELIGIBLE_IDS_SQL})
+           group by 1, 2)
+select coalesce(l.store_id, s.store_id) as store_id, coalesce(l.month, s.month) as month, l.loss, s.sales
+from l full join s on l.store_id = s.store_id and l.month = s.month
+"""

@@ -3,8 +3,10 @@
 Each table is a folder or file of Parquet named `<table>.parquet` under a source root.
 A read checks the files' schema against the declared one and fails, naming the
 column, when a column is missing or typed differently; nothing is cast or dropped
-silently. The data is then read with the declared schema, so Spark prunes columns and
-pushes filters into the Parquet scan.
+silently. Spark still prunes columns and pushes filters into the Parquet scan.
+
+The check reads the schema Spark infers from the files' footers; the declared columns
+are then selected by name, so extra columns in the files are ignored.
 """
 
 from __future__ import annotations
@@ -41,9 +43,9 @@ def check_schema(found: StructType, declared: StructType, table: str) -> None:
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one source table with its declared schema, enforced."""
     declared = SCHEMAS[name]
-    path = table_path(root, name)
-    check_schema(spark.read.parquet(path).schema, declared, name)
-    return spark.read.schema(declared).parquet(path)
+    df = spark.read.parquet(table_path(root, name))
+    check_schema(df.schema, declared, name)
+    return df.select(*declared.fieldNames())
 
 
 @dataclass(frozen=True)

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions import daily_rate, safe_divide, severity_band
+from ..functions import daily_rate, severity_band
 from ..rules import LOSS_SEGMENTS, PERIODS, RULES, SALES_SEGMENTS, Rules
 
 
@@ -22,17 +22,26 @@ def index_columns() -> list[str]:
     return [c for p in PERIODS for c in [f"index_{p}"] + [f"index_{p}_{s}" for s in SALES_SEGMENTS]]
 
 
+def ratio_sql(numerator: str, denominator: str) -> str:
+    """numerator / denominator in doubles, NULL on a NULL or zero denominator (as SQL text,
+    the same expression as `functions.safe_divide`)."""
+    den = f"CAST(`{denominator}` AS DOUBLE)"
+    return f"CASE WHEN {den} != 0.0 THEN CAST(`{numerator}` AS DOUBLE) / {den} END"
+
+
 def share_exprs() -> list[Column]:
     """share_<p>_<seg> = loss_<p>_<seg> / loss_<p>; NULL on a NULL or zero total."""
-    return [safe_divide(f"loss_{p}_{s}", f"loss_{p}").alias(f"share_{p}_{s}") for p in PERIODS for s in LOSS_SEGMENTS]
+    return [
+        F.expr(ratio_sql(f"loss_{p}_{s}", f"loss_{p}")).alias(f"share_{p}_{s}") for p in PERIODS for s in LOSS_SEGMENTS
+    ]
 
 
 def index_exprs() -> list[Column]:
     """index_<p>[_<seg>] = loss / the store's total sales of the period (never the segment's)."""
     out = []
     for p in PERIODS:
-        out.append(safe_divide(f"loss_{p}", f"sales_{p}").alias(f"index_{p}"))
-        out.extend(safe_divide(f"loss_{p}_{s}", f"sales_{p}").alias(f"index_{p}_{s}") for s in SALES_SEGMENTS)
+        out.append(F.expr(ratio_sql(f"loss_{p}", f"sales_{p}")).alias(f"index_{p}"))
+        out.extend(F.expr(ratio_sql(f"loss_{p}_{s}", f"sales_{p}")).alias(f"index_{p}_{s}") for s in SALES_SEGMENTS)
     return out
 
 

@@ -46,6 +46,17 @@ def signed_move_values(moves: DataFrame) -> DataFrame:
     return moves.select("move_id", signed_move_value().alias("value"))
 
 
+def eligible_ids(eligible: DataFrame) -> DataFrame:
+    """The product ids of an eligible-products relation, each once.
+
+    A relation that already holds only a unique product_id column (such as one prepared
+    for a broadcast join) is used as it is.
+    """
+    if eligible.columns == ["product_id"]:
+        return eligible
+    return eligible.select("product_id").distinct()
+
+
 def scan_window(ledger: DataFrame, since: dt.date | None, *, empty: bool = False) -> DataFrame:
     """Rows on or after midnight of `since`; no rows at all when `empty` is set."""
     if empty:
@@ -73,8 +84,7 @@ def _period_base(
     )
     # The product test runs after the reduction: it depends only on product_id, a
     # grouping key, so the sums are unchanged while the join sees far fewer rows.
-    eligible_ids = eligible.select("product_id").distinct()
-    return reduced.join(eligible_ids, "product_id").select(*keys, *CALENDAR_COLUMNS, cur, prev)
+    return reduced.join(eligible_ids(eligible), "product_id").select(*keys, *CALENDAR_COLUMNS, cur, prev)
 
 
 def loss_base(

@@ -9,7 +9,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions import filtered_sum
 from ..rules import LOSS_SEGMENTS, PERIODS, RULES, SALES_SEGMENTS, Rules
 from . import counts, periods, products
 
@@ -22,20 +21,26 @@ def sales_columns() -> list[str]:
     return [c for p in PERIODS for c in [f"sales_{p}"] + [f"sales_{p}_{s}" for s in SALES_SEGMENTS]]
 
 
-def _segment_predicate(segment: str, rules: Rules) -> Column:
+def _segment_predicate(segment: str, rules: Rules) -> str:
     if segment == "grt":
-        return F.col("move_type").isin(*rules.grt_move_types)
-    return F.col(segment) == F.lit(1)
+        return "move_type IN ({})".format(", ".join(f"'{t}'" for t in rules.grt_move_types))
+    return f"`{segment}` = 1"
 
 
 def segment_sums(measure_prefix: str, segments: tuple[str, ...], rules: Rules = RULES) -> list[Column]:
-    """Total and one filtered sum per segment, for both periods, in published order."""
+    """Total and one filtered sum per segment, for both periods, in published order.
+
+    Each is `SUM(CASE WHEN segment THEN measure END)`: NULL when no row of the segment
+    has a value. The expressions are generated from the segment list, so they are
+    stated as SQL text (one call each into the JVM instead of one per operator).
+    """
     out: list[Column] = []
     for period in PERIODS:
         measure = f"{measure_prefix}_{period}"
         out.append(F.sum(measure).alias(measure))
         out.extend(
-            filtered_sum(measure, _segment_predicate(seg, rules)).alias(f"{measure}_{seg}") for seg in segments
+            F.expr(f"sum(CASE WHEN {_segment_predicate(seg, rules)} THEN `{measure}` END)").alias(f"{measure}_{seg}")
+            for seg in segments
         )
     return out
 

@@ -56,11 +56,11 @@ class RefreshResult:
         return self.store.read(PRODUCT_MART, self.commit).select(*marts.PRODUCT_MART_COLUMNS)
 
 
-def resolve_mode(store: MartStore, mode: str) -> str:
+def resolve_mode(store: MartStore, mode: str, commit: Commit | None = None) -> str:
     if mode not in MODES:
         raise ValueError(f"mode must be one of {MODES}, got {mode!r}")
     if mode == "auto":
-        return "incremental" if store.has_marts() else "full"
+        return "incremental" if store.has_marts(commit) else "full"
     return mode
 
 
@@ -83,14 +83,16 @@ def refresh(
 ) -> RefreshResult:
     """Run one refresh of the marts under `root` and publish the result."""
     store = MartStore(spark, root)
-    mode = resolve_mode(store, mode)
+    previous = store.current()
+    mode = resolve_mode(store, mode, previous)
     as_of = as_date(as_of)
     if mode == "full":
         run = ShrinkageRun(sources, as_of, rules=rules)
         new_store_mart = run.store_mart_full
         new_product_mart = run.product_mart
     else:
-        previous = store.current()
+        if previous is None:
+            raise FileNotFoundError(f"no published marts under {root}; run a full refresh first")
         run = batch_run(sources, as_of, bound=bound, rules=rules)
         scope = run.count_calendar.select("store_id")
         new_store_mart = upsert_by_key(
@@ -107,14 +109,14 @@ def refresh(
     # Both marts read the same two bases; keep them for the second write.
     bases = [run.loss_base.persist(StorageLevel.MEMORY_AND_DISK), run.sales_base.persist(StorageLevel.MEMORY_AND_DISK)]
     try:
-        snap = store.new_snapshot()
+        snap = store.new_snapshot(previous)
         tables = {
             COUNT_CALENDAR: snap.write(COUNT_CALENDAR, run.count_calendar, rows_per_file=rows_per_file),
             PRODUCT_FLAGS: snap.write(PRODUCT_FLAGS, run.product_flags, rows_per_file=rows_per_file),
             PRODUCT_MART: snap.write(PRODUCT_MART, new_product_mart, rows_per_file=rows_per_file),
             STORE_MART: snap.write(STORE_MART, new_store_mart, rows_per_file=rows_per_file),
         }
-        commit = store.publish(snap, tables, as_of=as_of, mode=mode)
+        commit = store.publish(snap, tables, as_of=as_of, mode=mode, base=previous)
     finally:
         for df in bases:
             df.unpersist()

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from ..operators import counts, marts, metrics, periods, products, rollups
 from ..rules import DEFAULT_AS_OF, RULES, Rules, as_date
 from ..sources import Sources
-from .sizing import DEFAULT_BROADCAST_MAX_ROWS, broadcast_if_bounded
+from .sizing import DEFAULT_BROADCAST_MAX_ROWS, PRODUCT_BROADCAST_MAX_ROWS, broadcast_if_bounded
 
 BOUNDS = ("safe", "third_count")
 
@@ -42,6 +42,7 @@ class ShrinkageRun:
         bound: str = "safe",
         rules: Rules = RULES,
         broadcast_max_rows: int = DEFAULT_BROADCAST_MAX_ROWS,
+        product_broadcast_max_rows: int = PRODUCT_BROADCAST_MAX_ROWS,
     ):
         if bound not in BOUNDS:
             raise ValueError(f"bound must be one of {BOUNDS}, got {bound!r}")
@@ -51,6 +52,7 @@ class ShrinkageRun:
         self.bound = bound
         self.rules = rules
         self.broadcast_max_rows = broadcast_max_rows
+        self.product_broadcast_max_rows = product_broadcast_max_rows
 
     @property
     def incremental(self) -> bool:
@@ -105,6 +107,17 @@ class ShrinkageRun:
             self.rules,
         )
 
+    @cached_property
+    def eligible_for_join(self) -> DataFrame:
+        """Eligible product ids, broadcast to the reduced ledgers when measured small."""
+        ids = periods.eligible_ids(self.eligible_products)
+        return broadcast_if_bounded(ids, self.product_broadcast_max_rows)
+
+    @cached_property
+    def flags_for_join(self) -> DataFrame:
+        """Product flags, built once per run and broadcast when measured small."""
+        return broadcast_if_bounded(self.product_flags, self.product_broadcast_max_rows)
+
     # Period bases ---------------------------------------------------------------
     def _base_window(self) -> dict:
         if self.incremental:
@@ -115,33 +128,33 @@ class ShrinkageRun:
     @cached_property
     def loss_base(self) -> DataFrame:
         return periods.loss_base(
-            self.sources.stock_moves, self.calendar_for_join, self.eligible_products,
+            self.sources.stock_moves, self.calendar_for_join, self.eligible_for_join,
             rules=self.rules, **self._base_window(),
         )
 
     @cached_property
     def sales_base(self) -> DataFrame:
         return periods.sales_base(
-            self.sources.sales_ledger, self.calendar_for_join, self.eligible_products,
+            self.sources.sales_ledger, self.calendar_for_join, self.eligible_for_join,
             rules=self.rules, **self._base_window(),
         )
 
     # Roll-ups -------------------------------------------------------------------
     @cached_property
     def loss_by_store(self) -> DataFrame:
-        return rollups.loss_by_store(self.loss_base, self.product_flags, self.rules)
+        return rollups.loss_by_store(self.loss_base, self.flags_for_join, self.rules)
 
     @cached_property
     def sales_by_store(self) -> DataFrame:
-        return rollups.sales_by_store(self.sales_base, self.product_flags, self.rules)
+        return rollups.sales_by_store(self.sales_base, self.flags_for_join, self.rules)
 
     @cached_property
     def loss_by_product(self) -> DataFrame:
-        return rollups.loss_by_product(self.loss_base, self.product_flags, self.rules)
+        return rollups.loss_by_product(self.loss_base, self.flags_for_join, self.rules)
 
     @cached_property
     def sales_by_product(self) -> DataFrame:
-        return rollups.sales_by_product(self.sales_base, self.product_flags, self.rules)
+        return rollups.sales_by_product(self.sales_base, self.flags_for_join, self.rules)
 
     def publish_views(self) -> None:
         """Expose the four roll-ups to SQL users as temporary views."""
@@ -179,6 +192,7 @@ class ShrinkageRun:
         return marts.product_mart(self.loss_by_product, self.sales_by_product, self.sources.store_roster)
 
     def release(self) -> None:
-        """Drop the cached calendar once the run's results have been written."""
-        if "calendar_for_join" in self.__dict__:
-            self.__dict__["calendar_for_join"].unpersist()
+        """Drop the cached join sides once the run's results have been written."""
+        for name in ("calendar_for_join", "eligible_for_join", "flags_for_join"):
+            if name in self.__dict__:
+                self.__dict__[name].unpersist()

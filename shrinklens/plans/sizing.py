@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 # A derived store-grain table (one row per store) is broadcast up to this many rows;
 # beyond it the join falls back to a shuffle on the key.
 DEFAULT_BROADCAST_MAX_ROWS = 2_000_000
+# A product-grain table (flags, eligible ids: a few int columns per product) is
+# broadcast up to this many rows.
+PRODUCT_BROADCAST_MAX_ROWS = 1_000_000
 
 
 def broadcast_if_bounded(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_MAX_ROWS) -> DataFrame:

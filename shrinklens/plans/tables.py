@@ -16,7 +16,6 @@ from __future__ import annotations
 
 import datetime as dt
 import json
-import math
 import uuid
 from dataclasses import dataclass
 
@@ -67,6 +66,7 @@ def write_parquet(
     partition_by: tuple[str, ...] = (),
     cluster_by: tuple[str, ...] = (),
     rows_per_file: int = DEFAULT_ROWS_PER_FILE,
+    partitions: int | None = None,
 ) -> None:
     """Write ZSTD Parquet, a new folder only.
 
@@ -77,7 +77,9 @@ def write_parquet(
     output files) and sorted within each file, so readers can skip files by key.
     """
     if partition_by:
-        shaped = df.repartition(*partition_by)
+        # An explicit count keeps adaptive execution from merging the partitions into a
+        # few tasks, so the folders are written in parallel, each by exactly one task.
+        shaped = df.repartition(partitions or df.sparkSession.sparkContext.defaultParallelism, *partition_by)
     elif cluster_by:
         shaped = df.hint("rebalance", *cluster_by).sortWithinPartitions(*cluster_by)
     else:
@@ -152,9 +154,9 @@ class MartStore:
         except AnalysisException:
             return False
 
-    def has_marts(self) -> bool:
-        """Both marts are published and readable."""
-        commit = self.current()
+    def has_marts(self, commit: Commit | None = None) -> bool:
+        """Both marts are published and readable (in `commit`, default the current one)."""
+        commit = commit or self.current()
         return commit is not None and all(self._readable(commit.tables.get(t)) for t in MARTS)
 
     def read(self, table: str, commit: Commit | None = None) -> DataFrame:
@@ -164,18 +166,28 @@ class MartStore:
         return self.spark.read.parquet(path)
 
     # Writing -------------------------------------------------------------------------
-    def new_snapshot(self) -> "Snapshot":
-        current = self.current()
+    def new_snapshot(self, base: Commit | None = None) -> "Snapshot":
+        """A new snapshot folder following `base` (default: the current commit)."""
+        current = base or self.current()
         seq = 1 if current is None else current.seq + 1
         return Snapshot(self, seq, f"{seq:012d}-{uuid.uuid4().hex[:12]}")
 
-    def publish(self, snapshot: "Snapshot", tables: dict[str, str], *, as_of=None, mode: str | None = None) -> Commit:
+    def publish(
+        self,
+        snapshot: "Snapshot",
+        tables: dict[str, str],
+        *,
+        as_of=None,
+        mode: str | None = None,
+        base: Commit | None = None,
+    ) -> Commit:
         """Make `tables` (name -> folder) the current state in one step.
 
-        Tables not named keep their current folder. The record is a single small file,
-        written through Spark's commit protocol into a new folder.
+        Tables not named keep their folder of `base` (default: the current commit). The
+        record is a single small file, written through Spark's commit protocol into a
+        new folder.
         """
-        current = self.current()
+        current = base or self.current()
         merged = dict(current.tables) if current else {}
         merged.update(tables)
         record = {
@@ -204,9 +216,10 @@ class MartStore:
         mode: str | None = None,
     ) -> Commit:
         """Write `df` as the new content of one table and publish it in one step."""
-        snap = self.new_snapshot()
+        base = self.current()
+        snap = self.new_snapshot(base)
         path = snap.write(table, df, rows_per_file=rows_per_file)
-        return self.publish(snap, {table: path}, as_of=as_of, mode=mode)
+        return self.publish(snap, {table: path}, as_of=as_of, mode=mode, base=base)
 
     def compact(self, table: str, rows_per_file: int = DEFAULT_ROWS_PER_FILE) -> Commit:
         """Rewrite a published table into few large files, rows and layout unchanged."""
@@ -228,13 +241,13 @@ class Snapshot:
         if table == PRODUCT_MART:
             if not set(BUCKET_COLUMNS) <= set(df.columns):
                 df = with_buckets(df)
-            write_parquet(df, path, partition_by=BUCKET_COLUMNS, rows_per_file=rows_per_file)
+            write_parquet(
+                df, path, partition_by=BUCKET_COLUMNS, rows_per_file=rows_per_file,
+                partitions=STORE_BUCKETS * PRODUCT_BUCKETS,
+            )
         elif table == STORE_MART:
             write_parquet(df, path, cluster_by=("store_id",), rows_per_file=rows_per_file)
         else:
             write_parquet(df, path, rows_per_file=rows_per_file)
         return path
 
-
-def max_files_per_partition(rows: int, rows_per_file: int) -> int:
-    return max(1, math.ceil(rows / rows_per_file))

@@ -217,7 +217,7 @@ def period_loss_all_counts(spark: SparkSession, source_dir: str, as_of=DEFAULT_A
     """Loss and sales for every period between consecutive counts in the look-back."""
     run = full_run(spark, source_dir, as_of)
     s = run.sources
-    return reports.period_loss_all_counts(s.stock_moves, s.sales_ledger, run.eligible_products, run.monthly_counts)
+    return reports.period_loss_all_counts(s.stock_moves, s.sales_ledger, run.eligible_for_join, run.monthly_counts)
 
 
 def count_adjustment_summary(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
@@ -242,7 +242,7 @@ def monthly_loss_and_sales(spark: SparkSession, source_dir: str, as_of=DEFAULT_A
     """Loss and sales per store and calendar month over the look-back."""
     run = full_run(spark, source_dir, as_of)
     s = run.sources
-    return reports.monthly_loss_and_sales(s.stock_moves, s.sales_ledger, run.eligible_products, as_of)
+    return reports.monthly_loss_and_sales(s.stock_moves, s.sales_ledger, run.eligible_for_join, as_of)
 
 
 # Checks --------------------------------------------------------------------------------
@@ -267,7 +267,7 @@ def duplicate_ledger_rows(spark: SparkSession, source_dir: str) -> DataFrame:
 def late_moves_report(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Loss rows that reached the ledger after the count closing their period."""
     run = full_run(spark, source_dir, as_of)
-    return checks.late_moves_report(run.sources.stock_moves, run.calendar_for_join, run.eligible_products, as_of)
+    return checks.late_moves_report(run.sources.stock_moves, run.calendar_for_join, run.eligible_for_join, as_of)
 
 
 def stores_without_counts(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
@@ -324,7 +324,7 @@ def approx_top_loss_products(spark: SparkSession, source_dir: str, as_of=DEFAULT
     """Chain-wide products carrying the most unknown loss over the look-back."""
     run = full_run(spark, source_dir, as_of)
     s = run.sources
-    return approx.top_loss_products(s.stock_moves, run.eligible_products, s.products, as_of, k)
+    return approx.top_loss_products(s.stock_moves, run.eligible_for_join, s.products, as_of, k)
 
 
 def sample_loss_moves(spark: SparkSession, source_dir: str, fraction: float = 0.01, seed: int = 42) -> DataFrame:

@@ -54,7 +54,7 @@ def top_loss_products(
         F.hll_sketch_estimate(F.hll_sketch_agg("store_id", HLL_LG_K)).cast("bigint").alias("stores"),
     )
     ranked = (
-        per_product.join(eligible.select("product_id").distinct(), "product_id")
+        per_product.join(periods.eligible_ids(eligible), "product_id")
         .where(F.col("loss").isNotNull())
         .orderBy(F.col("loss").desc(), F.col("product_id").asc())
         .limit(k)

@@ -94,24 +94,41 @@ def orphan_moves(moves: DataFrame, sales: DataFrame, products: DataFrame, store_
     return out
 
 
+def row_fingerprints(df: DataFrame) -> tuple:
+    """Two independent 64-bit hashes of a whole row, NULLs included.
+
+    Spark's hashes skip NULL values, so each column is hashed next to its own NULL flag;
+    two rows that differ only in which column is NULL still hash apart.
+    """
+    parts = [p for c in df.columns for p in (F.col(c), F.col(c).isNull())]
+    return F.xxhash64(*parts), F.xxhash64(F.lit("second"), *parts)
+
+
 def duplicate_ledger_rows(moves: DataFrame, sales: DataFrame) -> DataFrame:
     """Line ids held by more than one row, and whether all copies are identical.
 
-    Two-level aggregation: first per full row (identical copies collapse), then per id;
-    an id is identical when only one distinct row variant holds it.
+    One aggregation per ledger on the line id, shuffling only the id, a count and two
+    row fingerprints (partially aggregated map-side) instead of whole rows: the copies
+    of an id are identical when both fingerprints agree across them. Two differing rows
+    would have to collide on 128 hash bits to be reported identical.
     """
     out = None
     for ledger_name, ledger, key in (("stock_moves", moves, "move_id"), ("sales_ledger", sales, "sale_id")):
-        variants = ledger.groupBy(*ledger.columns).agg(F.count(F.lit(1)).alias("n"))
+        h1, h2 = row_fingerprints(ledger)
         per_id = (
-            variants.groupBy(key)
-            .agg(F.sum("n").alias("copies"), F.count(F.lit(1)).alias("variants"))
+            ledger.select(key, h1.alias("h1"), h2.alias("h2"))
+            .groupBy(key)
+            .agg(
+                F.count(F.lit(1)).alias("copies"),
+                (F.min("h1") == F.max("h1")).alias("same1"),
+                (F.min("h2") == F.max("h2")).alias("same2"),
+            )
             .where(F.col("copies") > 1)
             .select(
                 F.lit(ledger_name).alias("ledger"),
                 F.col(key).alias("row_id"),
                 F.col("copies").cast("bigint"),
-                (F.col("variants") == 1).alias("identical"),
+                (F.col("same1") & F.col("same2")).alias("identical"),
             )
         )
         out = per_id if out is None else out.unionByName(per_id)
@@ -233,7 +250,7 @@ def late_moves_report(moves: DataFrame, calendar: DataFrame, eligible: DataFrame
             F.count(F.when(late_prev, F.lit(1))).alias("late_rows_prev"),
             F.sum(F.when(late_prev, value)).alias("late_value_prev"),
         )
-        .join(eligible.select("product_id").distinct(), "product_id")
+        .join(periods.eligible_ids(eligible), "product_id")
     )
     return (
         per_product.groupBy("store_id")

@@ -159,7 +159,7 @@ def _daily(ledger: DataFrame, eligible: DataFrame, measure, name: str) -> DataFr
         F.sum(measure).alias(name)
     )
     return (
-        per_product.join(eligible.select("product_id").distinct(), "product_id")
+        per_product.join(periods.eligible_ids(eligible), "product_id")
         .groupBy("store_id", "day")
         .agg(F.sum(name).alias(name))
     )
@@ -254,7 +254,7 @@ def monthly_loss_and_sales(moves: DataFrame, sales: DataFrame, eligible: DataFra
             "store_id", "product_id", month_start(event_date("occurred_at")).alias("month")
         ).agg(F.sum(measure).alias(name))
         return (
-            per_product.join(eligible.select("product_id").distinct(), "product_id")
+            per_product.join(periods.eligible_ids(eligible), "product_id")
             .groupBy("store_id", "month")
             .agg(F.sum(name).alias(name))
         )

@@ -25,8 +25,13 @@ def upsert_by_key(target: DataFrame, batch: DataFrame, keys: Sequence[str]) -> D
 
 
 def delete_by_scope(target: DataFrame, scope: DataFrame, key: str = "store_id") -> DataFrame:
-    """Target rows whose `key` is not in the scope; repeated kept rows stay repeated."""
-    return target.join(scope.select(key).distinct(), key, "left_anti")
+    """Target rows whose `key` is not in the scope; repeated kept rows stay repeated.
+
+    A scope that is a single key column is used as given (so a broadcast hint on it
+    holds); anything else is reduced to its distinct keys first.
+    """
+    keys = scope if scope.columns == [key] else scope.select(key).distinct()
+    return target.join(keys, key, "left_anti")
 
 
 def replace_by_scope(target: DataFrame, batch: DataFrame, scope: DataFrame, key: str = "store_id") -> DataFrame:

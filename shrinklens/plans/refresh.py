@@ -26,6 +26,7 @@ from ..rules import DEFAULT_AS_OF, RULES, Rules, as_date
 from ..sources import Sources
 from .merge import replace_by_scope, upsert_by_key
 from .run import ShrinkageRun
+from .sizing import broadcast_if_bounded
 from .tables import (
     COUNT_CALENDAR,
     DEFAULT_ROWS_PER_FILE,
@@ -94,7 +95,9 @@ def refresh(
         if previous is None:
             raise FileNotFoundError(f"no published marts under {root}; run a full refresh first")
         run = batch_run(sources, as_of, bound=bound, rules=rules)
-        scope = run.count_calendar.select("store_id")
+        # One row per refreshed store: measured, then broadcast to the anti join, so the
+        # published product mart is filtered in place instead of shuffled by store.
+        scope = broadcast_if_bounded(run.count_calendar.select("store_id"), run.broadcast_max_rows)
         new_store_mart = upsert_by_key(
             store.read(STORE_MART, previous).select(*marts.FULL_STORE_MART_COLUMNS),
             run.store_mart_full,

@@ -111,7 +111,7 @@ def daily_store_loss_stream(
     rules: Rules = RULES,
 ) -> DataFrame:
     """Rows and net unknown loss per store and day of eligible products."""
-    eligible = broadcast_if_bounded(products.eligible_products(products_df, rules).select("product_id").distinct())
+    eligible = broadcast_if_bounded(periods.eligible_ids(products.eligible_products(products_df, rules)))
     rows = periods.unknown_loss_moves(moves_stream(spark, landing), rules).join(eligible, "product_id")
     daily = rows.groupBy("store_id", event_date("occurred_at").alias("day")).agg(
         F.count(F.lit(1)).alias("row_count"), F.sum(signed_move_value()).alias("loss")
@@ -239,7 +239,7 @@ def open_period_loss_stream(
     """Running unknown loss of each counted store since its latest count."""
     ship_package(spark)
     moves = moves_stream(spark, landing)
-    eligible = broadcast_if_bounded(products.eligible_products(products_df, rules).select("product_id").distinct())
+    eligible = broadcast_if_bounded(periods.eligible_ids(products.eligible_products(products_df, rules)))
     markers = counts.count_markers(moves, rules).select(
         "store_id", F.lit("m").alias("kind"), event_date("occurred_at").alias("day"),
         F.lit(None).cast(DecimalType(29, 4)).alias("value"),

@@ -10,13 +10,14 @@ def plan(df) -> str:
 
 
 def test_lookback_bound_is_pushed_to_the_ledger_scans(spark, sf001):
+    # A run date of its own, so no plan cached by another test is reused here.
     spark.conf.set("spark.sql.maxMetadataStringLength", "100000")
     try:
-        text = plan(jobs.loss_base(spark, sf001))
+        text = plan(jobs.loss_base(spark, sf001, as_of="2024-12-31"))
     finally:
         spark.conf.unset("spark.sql.maxMetadataStringLength")
     scans = [line for line in text.splitlines() if "stock_moves" in line and "PushedFilters" in line]
-    assert scans and all("GreaterThanOrEqual(occurred_at,2023-01-03T00:00)" in line for line in scans)
+    assert scans and all("GreaterThanOrEqual(occurred_at,2022-12-31T00:00)" in line for line in scans)
 
 
 def test_marts_stay_in_the_jvm(spark, sf001):

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from .operators import approx, checks, counts, marts, periods, products, reports
+from .operators import approx, checks, counts, marts, models, periods, products, reports
 from .plans import refresh
 from .plans.run import ShrinkageRun
 from .plans.tables import BUCKET_COLUMNS, PRODUCT_BUCKETS, STORE_BUCKETS, with_buckets, work_root, write_parquet
@@ -330,3 +330,16 @@ def approx_top_loss_products(spark: SparkSession, source_dir: str, as_of=DEFAULT
 def sample_loss_moves(spark: SparkSession, source_dir: str, fraction: float = 0.01, seed: int = 42) -> DataFrame:
     """Bernoulli sample of the unknown-loss movements."""
     return approx.sample_loss_moves(read_table(spark, source_dir, "stock_moves"), fraction, seed)
+
+
+# Loss profiles -------------------------------------------------------------------------
+def store_loss_clusters(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF, k: int = 4) -> DataFrame:
+    """Stores grouped by their current segment loss-share profile (k-means)."""
+    return models.store_loss_clusters(full_run(spark, source_dir, as_of).store_mart_full, k)
+
+
+def loss_anomaly_scores(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Store x product current daily loss scored against its history and its peers."""
+    run = full_run(spark, source_dir, as_of)
+    period_loss = models.product_period_loss(run.sources.stock_moves, run.eligible_for_join, run.monthly_counts)
+    return models.loss_anomaly_scores(period_loss, run.monthly_counts)

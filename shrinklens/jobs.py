@@ -343,3 +343,10 @@ def loss_anomaly_scores(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_O
     run = full_run(spark, source_dir, as_of)
     period_loss = models.product_period_loss(run.sources.stock_moves, run.eligible_for_join, run.monthly_counts)
     return models.loss_anomaly_scores(period_loss, run.monthly_counts)
+
+
+def severity_forecast(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Each store's predicted severity band for its next count period."""
+    run = full_run(spark, source_dir, as_of)
+    history = models.store_period_history(period_loss_all_counts(spark, source_dir, as_of), run.sources.store_security)
+    return models.severity_forecast(history)

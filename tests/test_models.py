@@ -50,3 +50,17 @@ def test_anomaly_scores_match_a_recomputation(spark, data_root):
         others = current.xs(product, level="product_id").drop(store)
         if len(others) >= 2 and others.std() > 1e-12:
             assert row["z_peers"] == pytest.approx((value - others.mean()) / others.std(), rel=1e-6, abs=1e-9)
+
+
+def test_severity_forecast_output_and_held_out_accuracy(spark, data_root):
+    import datetime as dt
+
+    root = f"{data_root}/sf0.1"
+    run = jobs.full_run(spark, root)
+    history = models.store_period_history(jobs.period_loss_all_counts(spark, root), run.sources.store_security)
+    out = jobs.severity_forecast(spark, root).toPandas()
+    assert out["store_id"].is_unique and len(out) > 0
+    assert set(out["predicted_severity"]) <= set(models.BANDS)
+    assert ((out["probability"] > 0) & (out["probability"] <= 1)).all()
+    accuracy, _, n = models.held_out_accuracy(history, dt.date(2024, 7, 1))
+    assert n > 0 and accuracy > 1 / len(models.BANDS)

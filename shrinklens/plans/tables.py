@@ -59,6 +59,11 @@ def with_buckets(df: DataFrame, store_buckets: int = STORE_BUCKETS, product_buck
     )
 
 
+def bucket_write_tasks(df: DataFrame) -> int:
+    """Writing tasks for a bucketed table: one per bucket pair, at most one per core."""
+    return max(1, min(STORE_BUCKETS * PRODUCT_BUCKETS, df.sparkSession.sparkContext.defaultParallelism))
+
+
 def write_parquet(
     df: DataFrame,
     path: str,
@@ -243,7 +248,7 @@ class Snapshot:
                 df = with_buckets(df)
             write_parquet(
                 df, path, partition_by=BUCKET_COLUMNS, rows_per_file=rows_per_file,
-                partitions=STORE_BUCKETS * PRODUCT_BUCKETS,
+                partitions=bucket_write_tasks(df),
             )
         elif table == STORE_MART:
             write_parquet(df, path, cluster_by=("store_id",), rows_per_file=rows_per_file)

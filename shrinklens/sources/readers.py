@@ -5,8 +5,8 @@ A read checks the files' schema against the declared one and fails, naming the
 column, when a column is missing or typed differently; nothing is cast or dropped
 silently. Spark still prunes columns and pushes filters into the Parquet scan.
 
-The check reads the schema Spark infers from the files' footers; the declared columns
-are then selected by name, so extra columns in the files are ignored.
+The check reads the schema Spark infers from the files' footers; reads then use the
+declared schema, so extra columns in the files are ignored.
 """
 
 from __future__ import annotations
@@ -40,12 +40,23 @@ def check_schema(found: StructType, declared: StructType, table: str) -> None:
             )
 
 
+_CHECKED: set[tuple[str, str]] = set()
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read one source table with its declared schema, enforced."""
+    """Read one source table with its declared schema, enforced.
+
+    The files' own schema (inferred from their footers, which costs a small Spark job)
+    is checked the first time a session reads a path; every read then uses the declared
+    schema, with which the Parquet reader itself rejects a mistyped column in any file.
+    """
     declared = SCHEMAS[name]
-    df = spark.read.parquet(table_path(root, name))
-    check_schema(df.schema, declared, name)
-    return df.select(*declared.fieldNames())
+    path = table_path(root, name)
+    key = (spark.sparkContext.applicationId, path)
+    if key not in _CHECKED:
+        check_schema(spark.read.parquet(path).schema, declared, name)
+        _CHECKED.add(key)
+    return spark.read.schema(declared).parquet(path)
 
 
 @dataclass(frozen=True)

@@ -147,3 +147,42 @@ def test_writer_refuses_an_existing_folder(spark, workdir):
     write_parquet(df, f"{workdir}/t")
     with pytest.raises(Exception):
         write_parquet(df, f"{workdir}/t")
+
+
+def test_cancelled_refresh_leaves_a_whole_pair_and_reruns_clean(spark, workdir, tmp_path):
+    import threading
+    import time
+
+    src = b.golden(spark)
+    refresh(spark, src, workdir, D(2024, 6, 30), mode="full")
+    store = MartStore(spark, workdir)
+    before = store.current()
+    errors = []
+
+    def run():
+        spark.sparkContext.setJobGroup("stop-me", "refresh to stop", interruptOnCancel=True)
+        try:
+            refresh(spark, src, workdir, b.GOLDEN_AS_OF, mode="incremental")
+        except Exception as exc:
+            errors.append(exc)
+
+    worker = threading.Thread(target=run)
+    worker.start()
+    deadline = time.time() + 60
+    # Stop it once it has started writing its snapshot.
+    while not glob.glob(f"{workdir}/snapshots/{before.seq + 1:012d}-*/*") and time.time() < deadline:
+        time.sleep(0.05)
+    spark.sparkContext.cancelJobGroup("stop-me")
+    worker.join()
+    now = store.current()
+    # Readers see either the old pair or a complete new one, never a mix.
+    if errors:
+        assert now == before
+    assert now.seq in (before.seq, before.seq + 1)
+    assert store.has_marts(now)
+    clean_dir = str(tmp_path / "clean")
+    refresh(spark, src, clean_dir, D(2024, 6, 30), mode="full")
+    clean = refresh(spark, src, clean_dir, b.GOLDEN_AS_OF, mode="incremental")
+    rerun = refresh(spark, src, workdir, b.GOLDEN_AS_OF, mode="incremental")
+    assert rows(rerun.store_mart_full()) == rows(clean.store_mart_full())
+    assert rows(rerun.product_mart()) == rows(clean.product_mart())

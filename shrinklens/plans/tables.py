@@ -185,15 +185,17 @@ class MartStore:
         as_of=None,
         mode: str | None = None,
         base: Commit | None = None,
+        drop: tuple[str, ...] = (),
     ) -> Commit:
         """Make `tables` (name -> folder) the current state in one step.
 
-        Tables not named keep their folder of `base` (default: the current commit). The
+        Tables not named keep their folder of `base` (default: the current commit), except
+        those listed in `drop`, which leave the published state (their files stay). The
         record is a single small file, written through Spark's commit protocol into a
         new folder.
         """
         current = base or self.current()
-        merged = dict(current.tables) if current else {}
+        merged = {k: v for k, v in (current.tables if current else {}).items() if k not in drop}
         merged.update(tables)
         record = {
             "seq": snapshot.seq,

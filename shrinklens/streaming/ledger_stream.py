@@ -7,9 +7,10 @@ nor repeats input. No watermark is set: late rows must still correct old keys, a
 state is bounded by the keys themselves (store x month, store x day, or three dates
 per store), not by the number of rows.
 
-Results of the keyed jobs are kept in a `MartStore` table: each micro-batch upserts the
-keys it changed and publishes the new table in one step, tagged with the batch id, so a
-re-executed batch after a restart is recognised and not applied twice.
+Results of the keyed jobs are kept under a `MartStore` root and merged on read: each
+micro-batch publishes the keys it changed as a small log table in one step, tagged with
+the batch id, so a re-executed batch after a restart is recognised and not applied
+twice; the log is folded into a base table every few dozen batches.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from collections.abc import Iterator, Sequence
 from decimal import Decimal
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import DateType, DecimalType, LongType, StringType, StructField, StructType
@@ -34,9 +35,6 @@ from ..rules import RULES, Rules
 from ..session import ship_package
 from ..sources.schemas import STOCK_MOVES
 
-RESULT = "result"
-
-
 def moves_stream(spark: SparkSession, landing: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The stock-movement files under `landing` (one folder per delivery) as a stream."""
     reader = spark.readStream.schema(STOCK_MOVES)
@@ -46,30 +44,68 @@ def moves_stream(spark: SparkSession, landing: str, max_files_per_trigger: int |
 
 
 class KeyedResultSink:
-    """foreachBatch sink that upserts each batch's changed keys into a published table."""
+    """foreachBatch sink keeping a keyed result table, merged on read.
+
+    Each micro-batch publishes only the rows it changed, as a small log table tagged
+    with its batch id, in one commit; readers take the latest row per key over the base
+    table and the log. Every `compact_every` batches the log is folded into a new base.
+    So a micro-batch writes in proportion to what it changed, not to the whole result,
+    and a batch re-executed after a restart is recognised by its id and skipped.
+    """
+
+    BASE = "base"
+    LOG = "log/"
 
-    def __init__(self, spark: SparkSession, root: str, keys: Sequence[str]):
-        self.store = MartStore(spark, root)
+    def __init__(self, spark: SparkSession, root: str, keys: Sequence[str], compact_every: int = 32):
+        self.spark = spark
+        self.root = root
         self.keys = list(keys)
+        self.compact_every = compact_every
 
-    def _applied_up_to(self) -> int:
-        current = self.store.current()
-        if current is None or not (current.mode or "").startswith("batch-"):
+    @staticmethod
+    def _applied_up_to(commit) -> int:
+        if commit is None or not (commit.mode or "").startswith("batch-"):
             return -1
-        return int(current.mode.split("-", 1)[1])
+        return int(commit.mode.split("-", 1)[1])
+
+    def _resolved(self, store: MartStore, commit) -> DataFrame | None:
+        parts = []
+        if self.BASE in commit.tables:
+            parts.append(store.read(self.BASE, commit).withColumn("_batch", F.lit(-1).cast("bigint")))
+        for name in sorted(k for k in commit.tables if k.startswith(self.LOG)):
+            parts.append(store.read(name, commit))
+        if not parts:
+            return None
+        rows = parts[0]
+        for p in parts[1:]:
+            rows = rows.unionByName(p)
+        latest = Window.partitionBy(*self.keys).orderBy(F.col("_batch").desc())
+        return rows.withColumn("_r", F.row_number().over(latest)).where(F.col("_r") == 1).drop("_r", "_batch")
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        if batch_id <= self._applied_up_to():
+        store = MartStore(batch.sparkSession, self.root)
+        current = store.current()
+        if batch_id <= self._applied_up_to(current):
             return
-        current = self.store.current()
-        if current is not None and RESULT in current.tables:
-            merged = upsert_by_key(self.store.read(RESULT), batch, self.keys)
+        logs = tuple(k for k in (current.tables if current else {}) if k.startswith(self.LOG))
+        snap = store.new_snapshot(current)
+        tagged = batch.withColumn("_batch", F.lit(batch_id).cast("bigint"))
+        if len(logs) + 1 >= self.compact_every:
+            folded = self._resolved(store, current)
+            merged = batch if folded is None else upsert_by_key(folded, batch, self.keys)
+            path = snap.write(self.BASE, merged)
+            store.publish(snap, {self.BASE: path}, mode=f"batch-{batch_id}", base=current, drop=logs)
         else:
-            merged = batch
-        self.store.replace_table(RESULT, merged, mode=f"batch-{batch_id}")
+            name = f"{self.LOG}{batch_id:012d}"
+            path = snap.write(name.replace("/", "-"), tagged)
+            store.publish(snap, {name: path}, mode=f"batch-{batch_id}", base=current)
 
     def read(self) -> DataFrame:
-        return self.store.read(RESULT)
+        store = MartStore(self.spark, self.root)
+        commit = store.current()
+        if commit is None:
+            raise FileNotFoundError(f"no results published under {self.root}")
+        return self._resolved(store, commit)
 
 
 def _run(query_writer, checkpoint: str) -> None:

@@ -338,6 +338,12 @@ def store_loss_clusters(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_O
     return models.store_loss_clusters(full_run(spark, source_dir, as_of).store_mart_full, k)
 
 
+def product_period_loss(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Unknown loss per store, product and consecutive count period in the look-back."""
+    run = full_run(spark, source_dir, as_of)
+    return models.product_period_loss(run.sources.stock_moves, run.eligible_for_join, run.monthly_counts)
+
+
 def loss_anomaly_scores(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Store x product current daily loss scored against its history and its peers."""
     run = full_run(spark, source_dir, as_of)

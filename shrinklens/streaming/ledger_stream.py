@@ -108,8 +108,21 @@ class KeyedResultSink:
         return self._resolved(store, commit)
 
 
-def _run(query_writer, checkpoint: str) -> None:
-    query = query_writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+def _run(query_writer, checkpoint: str, spark: SparkSession | None = None, state_partitions: int | None = None) -> None:
+    """Run a query over everything available now, resuming from `checkpoint`.
+
+    `state_partitions` sizes the query's state store on its first start (it is then fixed
+    by the checkpoint); the session setting is restored once the query has started.
+    """
+    key = "spark.sql.shuffle.partitions"
+    previous = spark.conf.get(key) if spark is not None and state_partitions else None
+    if previous is not None:
+        spark.conf.set(key, str(state_partitions))
+    try:
+        query = query_writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    finally:
+        if previous is not None:
+            spark.conf.set(key, previous)
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
@@ -127,14 +140,19 @@ def ingest_ledger(spark: SparkSession, landing: str, ledger_path: str, checkpoin
 
 
 def monthly_counts_stream(
-    spark: SparkSession, landing: str, result_root: str, checkpoint: str, rules: Rules = RULES
+    spark: SparkSession,
+    landing: str,
+    result_root: str,
+    checkpoint: str,
+    rules: Rules = RULES,
+    state_partitions: int | None = None,
 ) -> DataFrame:
     """Latest count-marker date per store and calendar month, all history."""
     markers = counts.count_markers(moves_stream(spark, landing), rules)
     day = event_date("occurred_at")
     monthly = markers.groupBy("store_id", month_start(day).alias("month")).agg(F.max(day).alias("count_date"))
     sink = KeyedResultSink(spark, result_root, ["store_id", "month"])
-    _run(monthly.writeStream.outputMode("update").foreachBatch(sink), checkpoint)
+    _run(monthly.writeStream.outputMode("update").foreachBatch(sink), checkpoint, spark, state_partitions)
     return sink.read().select("store_id", "month", "count_date")
 
 
@@ -145,6 +163,7 @@ def daily_store_loss_stream(
     result_root: str,
     checkpoint: str,
     rules: Rules = RULES,
+    state_partitions: int | None = None,
 ) -> DataFrame:
     """Rows and net unknown loss per store and day of eligible products."""
     eligible = broadcast_if_bounded(periods.eligible_ids(products.eligible_products(products_df, rules)))
@@ -153,7 +172,7 @@ def daily_store_loss_stream(
         F.count(F.lit(1)).alias("row_count"), F.sum(signed_move_value()).alias("loss")
     )
     sink = KeyedResultSink(spark, result_root, ["store_id", "day"])
-    _run(daily.writeStream.outputMode("update").foreachBatch(sink), checkpoint)
+    _run(daily.writeStream.outputMode("update").foreachBatch(sink), checkpoint, spark, state_partitions)
     return sink.read().select("store_id", "day", "row_count", "loss")
 
 
@@ -194,7 +213,12 @@ def _calendar_update(key: tuple, batches: Iterator[pd.DataFrame], state: GroupSt
 
 
 def count_calendar_stream(
-    spark: SparkSession, landing: str, result_root: str, checkpoint: str, rules: Rules = RULES
+    spark: SparkSession,
+    landing: str,
+    result_root: str,
+    checkpoint: str,
+    rules: Rules = RULES,
+    state_partitions: int | None = None,
 ) -> DataFrame:
     """Every store's three latest monthly count dates, maintained from streamed markers."""
     ship_package(spark)
@@ -205,7 +229,7 @@ def count_calendar_stream(
         _calendar_update, CALENDAR_OUTPUT, CALENDAR_STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout
     )
     sink = KeyedResultSink(spark, result_root, ["store_id"])
-    _run(calendar.writeStream.outputMode("update").foreachBatch(sink), checkpoint)
+    _run(calendar.writeStream.outputMode("update").foreachBatch(sink), checkpoint, spark, state_partitions)
     return sink.read().select("store_id", "d1", "d2", "d3")
 
 
@@ -271,6 +295,7 @@ def open_period_loss_stream(
     result_root: str,
     checkpoint: str,
     rules: Rules = RULES,
+    state_partitions: int | None = None,
 ) -> DataFrame:
     """Running unknown loss of each counted store since its latest count."""
     ship_package(spark)
@@ -289,5 +314,5 @@ def open_period_loss_stream(
         _open_period_update, OPEN_OUTPUT, OPEN_STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout
     )
     sink = KeyedResultSink(spark, result_root, ["store_id"])
-    _run(open_loss.writeStream.outputMode("update").foreachBatch(sink), checkpoint)
+    _run(open_loss.writeStream.outputMode("update").foreachBatch(sink), checkpoint, spark, state_partitions)
     return sink.read().select("store_id", "d1", "open_rows", "open_loss")

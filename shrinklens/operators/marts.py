@@ -9,7 +9,6 @@ Product mart: the full outer join of the product roll-ups, gated by the roster.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from ..rules import RULES, Rules
 from . import metrics, rollups

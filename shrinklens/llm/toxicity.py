@@ -144,19 +144,18 @@ def fit_toxicity(
         .groupBy("term")
         .count()
     )
-    rows = add_text_columns(sample, _stem_lists, "stems array<bigint>, counts array<tinyint>", ["toxic"]).toArrow()
-    target = rows.column("toxic").to_numpy().astype(float)
+    numbered = sample.withColumn("row", F.monotonically_increasing_id())
+    lists = written(add_text_columns(numbered, _stem_lists, "stems array<bigint>, counts array<tinyint>", ["row", "toxic"]), "stems")
+    rows = lists.select("row", "toxic").toPandas().sort_values("row")
+    target = rows["toxic"].to_numpy(dtype=float)
     if len(target) == 0 or target.min() == target.max():
         share = min(max(float(target.mean()) if len(target) else 0.5, 1e-3), 1 - 1e-3)
         return ToxicityModel(np.zeros(0, np.uint64), np.zeros((0, LEVELS)), float(np.log(share / (1 - share))))
-    lists = rows.column("stems").combine_chunks()
-    doc = np.repeat(np.arange(len(target)), lists.value_lengths().to_numpy())
-    counts = rows.column("counts").combine_chunks().flatten().to_numpy()
-    vocabulary, column = np.unique(lists.flatten().to_numpy().view(np.uint64), return_inverse=True)
-    telling = _telling(column, target[doc], target.mean(), len(vocabulary), least_documents)
-    keep = telling[column]
-    doc, counts, column = doc[keep], counts[keep], (np.cumsum(telling) - 1)[column[keep]]
-    vocabulary = vocabulary[telling]
+    found = lists.select("row", "toxic", F.explode(F.arrays_zip("stems", "counts")).alias("f"))
+    found = found.select("row", "toxic", F.col("f.stems").alias("stem"), F.col("f.counts").alias("count"))
+    entries = found.join(_telling(found, float(target.mean()), least_documents), "stem").select("row", "stem", "count").toPandas()
+    vocabulary, column = np.unique(entries["stem"].to_numpy(np.int64).view(np.uint64), return_inverse=True)
+    doc, counts = np.searchsorted(rows["row"], entries["row"]), entries["count"].to_numpy()
     reached = [np.flatnonzero(counts > level) for level in range(LEVELS)]
     doc, column = np.concatenate([doc[r] for r in reached]), np.concatenate([column[r] * LEVELS + i for i, r in enumerate(reached)])
     swaps = _swap_columns(vocabulary, {r["term"]: r["count"] / len(target) for r in mentions.collect()}, swap_penalty)
@@ -166,11 +165,11 @@ def fit_toxicity(
     return ToxicityModel(vocabulary[used], weights[used], intercept)
 
 
-def _telling(column: np.ndarray, toxic: np.ndarray, share: float, n_stems: int, least_documents: int) -> np.ndarray:
+def _telling(found: DataFrame, share: float, least_documents: int) -> DataFrame:
     """Stems in enough documents whose toxic share is over three standard errors from the usual one."""
-    found = np.bincount(column, minlength=n_stems)
-    excess = np.bincount(column, weights=toxic, minlength=n_stems) - share * found
-    return (found >= least_documents) & (excess**2 > 9 * share * (1 - share) * found)
+    totals = found.groupBy("stem").agg(F.count("*").alias("n"), F.sum("toxic").alias("toxic"))
+    excess = F.col("toxic") - share * F.col("n")
+    return totals.where((F.col("n") >= least_documents) & (excess * excess > 9 * share * (1 - share) * F.col("n"))).select("stem")
 
 
 def _swap_columns(vocabulary: np.ndarray, mentions: dict[str, float], penalty: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

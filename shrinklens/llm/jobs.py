@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from .batches import written
 from .mixing import in_training_order, mix
 from .phrases import contaminated, find_phrases, words_covered
+from .ppm import score_texts
+from .repeats import remove_repeats
 from .secrets import find_secrets, span_text
 from .simhash import near_duplicates
 from .toxicity import fit_toxicity, score_toxicity
@@ -71,3 +73,22 @@ def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
             "contaminated",
         )
     )
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """log10 probability of every document by a model of four fifths of them, with a word-count baseline."""
+    documents = read(spark, folder, "documents").select("doc_id", "text").withColumn("held_out", id_remainder(5) == 1)
+    return score_texts(documents, documents.where("not held_out"), keep=["doc_id", "held_out"])
+
+
+def repeated_text(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without the 200-byte strings that occur elsewhere, too."""
+    cut = remove_repeats(read(spark, folder, "documents"))
+    n_removed = F.aggregate("removed", F.lit(0).cast("bigint"), lambda n, s: n + s["stop"] - s["first"])
+    return cut.select(
+        "doc_id",
+        (F.octet_length("kept") + n_removed).alias("n_bytes"),
+        n_removed.alias("n_removed"),
+        F.size("removed").cast("bigint").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )

@@ -100,6 +100,11 @@ class SpanHasher:
     def spans(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         return mixed((self._prefix[ends] - self._prefix[starts]) * self._inverse[starts])
 
+    def every(self, width: int) -> np.ndarray:
+        """The hashes of all spans of one width, by start."""
+        count = len(self._prefix) - width
+        return mixed((self._prefix[width:] - self._prefix[:count]) * self._inverse[:count])
+
 
 def mixed(values: np.ndarray) -> np.ndarray:
     """Spread 64-bit values so that every bit depends on all of them (a bijection)."""

@@ -26,9 +26,9 @@ ORDER = 5
 _START, _END = 0xFE, 0xFF
 _SYMBOLS = 256
 # Contexts that one pass of scoring holds in memory; a larger trie is scored in more passes.
-PASS_GRAMS = 4_000_000
+PASS_GRAMS = 1_500_000
 # Words whose counts every task holds; the counts of the others are joined.
-COMMON_WORDS = 1 << 20
+COMMON_WORDS = 1 << 19
 _HELD_ROWS = 1 << 21
 
 
@@ -203,8 +203,9 @@ def score_texts(documents: DataFrame, training: DataFrame, keep: list[str], text
     spread = words.groupBy("n").agg(F.count("*").alias("words")).orderBy(F.desc("n")).toPandas()
     fits = spread["n"][spread["words"].cumsum() <= COMMON_WORDS]
     least = int(fits.min()) if len(fits) else 1 << 62
-    table = words.where(F.col("n") >= least).select("code", "n").toPandas().sort_values("code")
-    common = context.broadcast((table["code"].to_numpy(np.int64), table["n"].to_numpy(np.int64)))
+    table = words.where(F.col("n") >= least).select("code", "n").toArrow().sort_by("code")
+    common = context.broadcast((table["code"].to_numpy(), table["n"].to_numpy()))
+    del table
 
     def make_words():
         codes, times = common.value

@@ -9,7 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .batches import written
+from .licences import find_licences
 from .mixing import in_training_order, mix
+from .neighbours import nearest
 from .phrases import contaminated, find_phrases, words_covered
 from .ppm import score_texts
 from .repeats import remove_repeats
@@ -92,3 +94,14 @@ def repeated_text(spark: SparkSession, folder: str) -> DataFrame:
         F.size("removed").cast("bigint").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 vectors with the largest inner product for one in twenty of the embeddings."""
+    vectors = read(spark, folder, "embeddings").select("vec_id", "embedding")
+    return nearest(vectors, vectors.where("vec_id % 20 = 0"), k=20)
+
+
+def licence_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """Every licence notice in the documents."""
+    return find_licences(read(spark, folder, "documents").select("doc_id", "text"))

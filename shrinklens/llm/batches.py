@@ -12,7 +12,7 @@ from pyspark.sql import types as T
 
 from ..plans.tables import work_root
 from ..session import ship_package
-from .text_arrays import text_pieces
+from .text_arrays import PIECE_BYTES, text_pieces
 
 _TEXT = "__text"
 
@@ -21,13 +21,19 @@ TextFunction = Callable[[np.ndarray, np.ndarray], Sequence[pa.Array]]
 
 
 def add_text_columns(
-    documents: DataFrame, make: Callable[[], TextFunction], fields: str, keep: Sequence[str], text: str = "text"
+    documents: DataFrame,
+    make: Callable[[], TextFunction],
+    fields: str,
+    keep: Sequence[str],
+    text: str = "text",
+    piece_bytes: int = PIECE_BYTES,
 ) -> DataFrame:
     """The `keep` columns of each row with the columns that a function derives from its text.
 
     `make` is called once per task and returns the function. `fields` declares the new
     columns as DDL. A kept column of the same name as a new one is left out. Null texts
-    are empty. Rows are not moved, so repeated rows and repeated ids stay apart.
+    are empty. Rows are not moved, so repeated rows and repeated ids stay apart. The function
+    gets texts of about `piece_bytes` at a time.
     """
     ship_package(documents.sparkSession)
     added = T.StructType.fromDDL(fields)
@@ -39,7 +45,7 @@ def add_text_columns(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         function = make()
         for batch in batches:
-            for first, end, data, offsets in text_pieces(batch, _TEXT):
+            for first, end, data, offsets in text_pieces(batch, _TEXT, piece_bytes):
                 columns = [batch.column(i).slice(first, end - first) for i in range(n_kept)]
                 yield pa.RecordBatch.from_arrays([*columns, *function(data, offsets)], names=schema.fieldNames())
 

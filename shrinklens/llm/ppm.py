@@ -30,6 +30,8 @@ PASS_GRAMS = 1_500_000
 # Words whose counts every task holds; the counts of the others are joined.
 COMMON_WORDS = 1 << 19
 _HELD_ROWS = 1 << 21
+# Each byte takes about a hundred bytes of memory while it is scored.
+SCORED_BYTES = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -230,7 +232,8 @@ def score_texts(documents: DataFrame, training: DataFrame, keep: list[str], text
     scored, parts = documents.withColumn("_row", F.monotonically_increasing_id()), []
     for owned, trie in _passes(grams, int(root["grams"].sum()), n_root):
         parts.append(f"_part{len(parts)}")
-        scored = add_text_columns(scored, _trie_scorer(context.broadcast((owned, trie))), f"{parts[-1]} double", [*keep, "_row", text, *parts[:-1]], text)
+        scorer, kept = _trie_scorer(context.broadcast((owned, trie))), [*keep, "_row", text, *parts[:-1]]
+        scored = add_text_columns(scored, scorer, f"{parts[-1]} double", kept, text, SCORED_BYTES)
     fields = "_words bigint, _common bigint, _sum double, _rare array<bigint>"
     scored = written(add_text_columns(scored, make_words, fields, [*keep, "_row", *parts], text), "text_scores")
 

@@ -220,7 +220,7 @@ def score_texts(documents: DataFrame, training: DataFrame, keep: list[str], text
             row = np.repeat(np.arange(len(offsets) - 1), np.diff(firsts))
             value = np.log10((np.append(times, 0)[at] + 0.5) / floor)
             value[rare] = 0
-            sums = np.bincount(row, weights=value, minlength=len(offsets) - 1)
+            sums = np.bincount(row, weights=value, minlength=len(offsets) - 1).astype(float)  # whole numbers if there is no word
             n_common = np.bincount(row[at >= 0], minlength=len(offsets) - 1)
             return [pa.array(np.diff(firsts)), pa.array(n_common), pa.array(sums), list_column(hashes[rare], np.searchsorted(rare, firsts))]
 

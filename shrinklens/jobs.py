@@ -216,14 +216,14 @@ def loss_trend_by_store(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_O
 def period_loss_all_counts(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Loss and sales for every period between consecutive counts in the look-back."""
     run = full_run(spark, source_dir, as_of)
-    s = run.sources
-    return reports.period_loss_all_counts(s.stock_moves, s.sales_ledger, run.eligible_for_join, run.monthly_counts)
+    moves, sales = run.recent_moves, periods.lookback_moves(run.sources.sales_ledger, run.as_of)
+    return reports.period_loss_all_counts(moves, sales, run.eligible_for_join, run.monthly_counts)
 
 
 def count_adjustment_summary(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Marker rows, products and net value of each monthly count."""
     run = full_run(spark, source_dir, as_of)
-    return reports.count_adjustment_summary(run.sources.stock_moves, run.monthly_counts)
+    return reports.count_adjustment_summary(run.recent_moves, run.monthly_counts)
 
 
 def security_profile_loss(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
@@ -341,13 +341,13 @@ def store_loss_clusters(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_O
 def product_period_loss(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Unknown loss per store, product and consecutive count period in the look-back."""
     run = full_run(spark, source_dir, as_of)
-    return models.product_period_loss(run.sources.stock_moves, run.eligible_for_join, run.monthly_counts)
+    return models.product_period_loss(run.recent_moves, run.eligible_for_join, run.monthly_counts)
 
 
 def loss_anomaly_scores(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Store x product current daily loss scored against its history and its peers."""
     run = full_run(spark, source_dir, as_of)
-    period_loss = models.product_period_loss(run.sources.stock_moves, run.eligible_for_join, run.monthly_counts)
+    period_loss = models.product_period_loss(run.recent_moves, run.eligible_for_join, run.monthly_counts)
     return models.loss_anomaly_scores(period_loss, run.monthly_counts)
 
 

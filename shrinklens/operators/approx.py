@@ -68,6 +68,12 @@ def top_loss_products(
 
 
 def sample_loss_moves(moves: DataFrame, fraction: float = 0.01, seed: int = 42, rules: Rules = RULES) -> DataFrame:
-    """A Bernoulli sample of the unknown-loss movements: each row kept with probability
-    `fraction`, independently; the same input, fraction and seed give the same sample."""
-    return periods.unknown_loss_moves(moves, rules).sample(withReplacement=False, fraction=fraction, seed=seed)
+    """A Bernoulli sample of the unknown-loss movements: each row kept with probability `fraction`.
+
+    A hash of the seed, the row's file and its place in the file decides, so the same
+    files, fraction and seed give the same sample however Spark splits the files. `moves`
+    must be read from Parquet files.
+    """
+    place = F.xxhash64(F.lit(seed), F.col("_metadata.file_name"), F.col("_metadata.row_index"))
+    chosen = moves.where(F.pmod(place, F.lit(1 << 40)) < int(fraction * (1 << 40)))
+    return periods.unknown_loss_moves(chosen, rules)

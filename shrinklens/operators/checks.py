@@ -243,6 +243,7 @@ def late_moves_report(moves: DataFrame, calendar: DataFrame, eligible: DataFrame
     late_prev = (day > F.col("d3")) & (day <= F.col("d2")) & (loaded > F.col("d2"))
     per_product = (
         rows.join(calendar.select("store_id", "d1", "d2", "d3"), "store_id")
+        .where(late_cur | late_prev)
         .groupBy("store_id", "product_id")
         .agg(
             F.count(F.when(late_cur, F.lit(1))).alias("late_rows_cur"),

@@ -154,14 +154,15 @@ def _period_days(periods_df: DataFrame) -> DataFrame:
 
 
 def _daily(ledger: DataFrame, eligible: DataFrame, measure, name: str) -> DataFrame:
-    """Per (store, day) sums of eligible products, reduced per product first."""
-    per_product = ledger.groupBy("store_id", "product_id", event_date("occurred_at").alias("day")).agg(
-        F.sum(measure).alias(name)
-    )
+    """Per (store, day) sums of eligible products.
+
+    The eligible ids are joined first, by broadcast if they are few, so that no product
+    key is shuffled.
+    """
     return (
-        per_product.join(periods.eligible_ids(eligible), "product_id")
-        .groupBy("store_id", "day")
-        .agg(F.sum(name).alias(name))
+        ledger.join(periods.eligible_ids(eligible), "product_id")
+        .groupBy("store_id", event_date("occurred_at").alias("day"))
+        .agg(F.sum(measure).alias(name))
     )
 
 
@@ -250,13 +251,10 @@ def monthly_loss_and_sales(moves: DataFrame, sales: DataFrame, eligible: DataFra
     """Loss and sales per store and calendar month over the look-back."""
 
     def monthly(ledger: DataFrame, measure, name: str) -> DataFrame:
-        per_product = ledger.groupBy(
-            "store_id", "product_id", month_start(event_date("occurred_at")).alias("month")
-        ).agg(F.sum(measure).alias(name))
         return (
-            per_product.join(periods.eligible_ids(eligible), "product_id")
-            .groupBy("store_id", "month")
-            .agg(F.sum(name).alias(name))
+            ledger.join(periods.eligible_ids(eligible), "product_id")
+            .groupBy("store_id", month_start(event_date("occurred_at")).alias("month"))
+            .agg(F.sum(measure).alias(name))
         )
 
     loss = monthly(periods.lookback_moves(periods.unknown_loss_moves(moves, rules), as_of, rules), signed_move_value(), "loss")

@@ -123,5 +123,4 @@ def refresh(
     finally:
         for df in bases:
             df.unpersist()
-        run.release()
     return RefreshResult(mode, commit, store)

@@ -58,6 +58,11 @@ class ShrinkageRun:
     def incremental(self) -> bool:
         return self.scope is not None
 
+    @cached_property
+    def recent_moves(self) -> DataFrame:
+        """The stock movements within the look-back, before which no count period starts."""
+        return periods.lookback_moves(self.sources.stock_moves, self.as_of, self.rules)
+
     # Count calendar -------------------------------------------------------------
     @cached_property
     def monthly_counts(self) -> DataFrame:
@@ -69,7 +74,7 @@ class ShrinkageRun:
 
     @cached_property
     def calendar_for_join(self) -> DataFrame:
-        return broadcast_if_bounded(self.count_calendar, self.broadcast_max_rows)
+        return broadcast_if_bounded(self.count_calendar, self.broadcast_max_rows, "count_calendar")
 
     @cached_property
     def scan_since(self) -> tuple[dt.date | None, bool]:
@@ -111,12 +116,12 @@ class ShrinkageRun:
     def eligible_for_join(self) -> DataFrame:
         """Eligible product ids, broadcast to the reduced ledgers when measured small."""
         ids = periods.eligible_ids(self.eligible_products)
-        return broadcast_if_bounded(ids, self.product_broadcast_max_rows)
+        return broadcast_if_bounded(ids, self.product_broadcast_max_rows, "eligible_products")
 
     @cached_property
     def flags_for_join(self) -> DataFrame:
         """Product flags, built once per run and broadcast when measured small."""
-        return broadcast_if_bounded(self.product_flags, self.product_broadcast_max_rows)
+        return broadcast_if_bounded(self.product_flags, self.product_broadcast_max_rows, "product_flags")
 
     # Period bases ---------------------------------------------------------------
     def _base_window(self) -> dict:
@@ -190,9 +195,3 @@ class ShrinkageRun:
     @cached_property
     def product_mart(self) -> DataFrame:
         return marts.product_mart(self.loss_by_product, self.sales_by_product, self.sources.store_roster)
-
-    def release(self) -> None:
-        """Drop the cached join sides once the run's results have been written."""
-        for name in ("calendar_for_join", "eligible_for_join", "flags_for_join"):
-            if name in self.__dict__:
-                self.__dict__[name].unpersist()

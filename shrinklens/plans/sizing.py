@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from .tables import work_root
+
 # A derived store-grain table (one row per store) is broadcast up to this many rows;
 # beyond it the join falls back to a shuffle on the key.
 DEFAULT_BROADCAST_MAX_ROWS = 2_000_000
@@ -14,13 +15,15 @@ DEFAULT_BROADCAST_MAX_ROWS = 2_000_000
 PRODUCT_BROADCAST_MAX_ROWS = 1_000_000
 
 
-def broadcast_if_bounded(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_MAX_ROWS) -> DataFrame:
-    """Cache `df`, count it, and mark it for broadcast only if it has at most `max_rows` rows.
+def broadcast_if_bounded(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_MAX_ROWS, name: str = "join_side") -> DataFrame:
+    """Write `df` as a table, count it, and mark it for broadcast only if it has at most `max_rows` rows.
 
     Used for relations Spark cannot size before running them (an aggregate of a large
-    ledger that is known to collapse to one row per store). The cache is recomputed
-    from lineage if an executor holding it is lost.
+    ledger that is known to collapse to one row per store). Every call writes a table of its
+    own in the shared folder. A cached relation would not do: Spark answers a later, equal
+    query from it, even after new source files have landed.
     """
-    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
-    rows = cached.count()
-    return F.broadcast(cached) if rows <= max_rows else cached
+    folder = work_root(df.sparkSession, name)
+    df.write.parquet(folder)
+    table = df.sparkSession.read.schema(df.schema).parquet(folder)
+    return F.broadcast(table) if table.count() <= max_rows else table

@@ -29,8 +29,8 @@ _SYMBOLS = 256
 PASS_GRAMS = 1_500_000
 # Words whose counts every task holds; the counts of the others are joined.
 COMMON_WORDS = 1 << 19
-_HELD_ROWS = 1 << 21
-# Each byte takes about a hundred bytes of memory while it is scored.
+_HELD_ROWS = 3 << 19
+# Each byte takes about a hundred bytes of memory while it is counted or scored.
 SCORED_BYTES = 1 << 20
 
 
@@ -160,7 +160,7 @@ def corpus_counts(documents: DataFrame, text: str = "text") -> DataFrame:
             return pa.RecordBatch.from_arrays([pa.array(np.full(len(codes), kind, np.int32)), pa.array(codes), pa.array(counts)], ["kind", "code", "n"])
 
         for batch in batches:
-            for _, _, data, offsets in text_pieces(batch, "text"):
+            for _, _, data, offsets in text_pieces(batch, "text", SCORED_BYTES):
                 starts, ends, _ = word_bounds(data, offsets, NOT_BLANK)
                 words = SpanHasher(LOWER[data]).spans(starts, ends).view(np.int64)
                 for kind, codes in ((0, words), (1, byte_grams(data, offsets)[0])):

@@ -92,7 +92,7 @@ class SpanHasher:
     """
 
     def __init__(self, data: np.ndarray):
-        size = 1 << max(22, len(data).bit_length())
+        size = 1 << max(20, len(data).bit_length())
         self._inverse = _powers(_ODD_INVERSE, size)
         self._prefix = np.zeros(len(data) + 1, dtype=np.uint64)
         np.cumsum(_BYTE_VALUES[data] * _powers(_ODD, size)[: len(data)], out=self._prefix[1:])

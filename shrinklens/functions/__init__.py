@@ -4,10 +4,8 @@ from .columns import (
     at_or_after,
     daily_rate,
     days_between,
-    decimal_text,
     derived_category_key,
     event_date,
-    filtered_sum,
     in_period,
     month_start,
     ntz_midnight,
@@ -24,10 +22,8 @@ __all__ = [
     "at_or_after",
     "daily_rate",
     "days_between",
-    "decimal_text",
     "derived_category_key",
     "event_date",
-    "filtered_sum",
     "in_period",
     "month_start",
     "ntz_midnight",

@@ -61,11 +61,6 @@ def period_sum(measure: Column, day, start, end) -> Column:
     return F.sum(F.when(in_period(day, start, end), measure))
 
 
-def filtered_sum(measure, predicate: Column) -> Column:
-    """SUM ... FILTER (WHERE predicate): NULL when no row matches or all values are NULL."""
-    return F.sum(F.when(predicate, col(measure)))
-
-
 def safe_divide(numerator, denominator) -> Column:
     """numerator / denominator as doubles; NULL on a NULL or zero denominator."""
     den = col(denominator).cast(DoubleType())
@@ -129,8 +124,3 @@ def starts_with_any(c, prefixes) -> Column:
 def derived_category_key(code, length: int, suffix: str) -> Column:
     """The node key made of the first `length` characters of a dotted code plus a suffix."""
     return F.concat(F.substring(col(code), 1, length), F.lit(suffix))
-
-
-def decimal_text(c) -> Column:
-    """A number rendered as plain decimal text (no exponent)."""
-    return col(c).cast("string")

@@ -32,15 +32,6 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
     return current or None
 
 
-def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
-    """Return the session's checkpoint folder, setting `fallback` only when none is set."""
-    current = checkpoint_dir(spark)
-    if current:
-        return current
-    spark.sparkContext.setCheckpointDir(fallback)
-    return fallback
-
-
 _SHIPPED: set[str] = set()
 
 

@@ -46,11 +46,12 @@ def moves_stream(spark: SparkSession, landing: str, max_files_per_trigger: int |
 class KeyedResultSink:
     """foreachBatch sink keeping a keyed result table, merged on read.
 
-    Each micro-batch publishes only the rows it changed, as a small log table tagged
-    with its batch id, in one commit; readers take the latest row per key over the base
-    table and the log. Every `compact_every` batches the log is folded into a new base.
-    So a micro-batch writes in proportion to what it changed, not to the whole result,
-    and a batch re-executed after a restart is recognised by its id and skipped.
+    Each micro-batch publishes only the rows it changed, as a small log table, in one
+    commit; readers take the latest published row per key over the base table and the log.
+    Every `compact_every` batches the log is folded into a new base. So a micro-batch writes
+    in proportion to what it changed, not to the whole result. A row holds the complete value
+    of its key, so a batch that runs again after a restart publishes the same rows again, and
+    a stream with a new checkpoint replaces what the old one has published.
     """
 
     BASE = "base"
@@ -62,16 +63,10 @@ class KeyedResultSink:
         self.keys = list(keys)
         self.compact_every = compact_every
 
-    @staticmethod
-    def _applied_up_to(commit) -> int:
-        if commit is None or not (commit.mode or "").startswith("batch-"):
-            return -1
-        return int(commit.mode.split("-", 1)[1])
-
     def _resolved(self, store: MartStore, commit) -> DataFrame | None:
         parts = []
         if self.BASE in commit.tables:
-            parts.append(store.read(self.BASE, commit).withColumn("_batch", F.lit(-1).cast("bigint")))
+            parts.append(store.read(self.BASE, commit).withColumn("_published", F.lit(-1).cast("bigint")))
         for name in sorted(k for k in commit.tables if k.startswith(self.LOG)):
             parts.append(store.read(name, commit))
         if not parts:
@@ -79,24 +74,22 @@ class KeyedResultSink:
         rows = parts[0]
         for p in parts[1:]:
             rows = rows.unionByName(p)
-        latest = Window.partitionBy(*self.keys).orderBy(F.col("_batch").desc())
-        return rows.withColumn("_r", F.row_number().over(latest)).where(F.col("_r") == 1).drop("_r", "_batch")
+        latest = Window.partitionBy(*self.keys).orderBy(F.col("_published").desc())
+        return rows.withColumn("_r", F.row_number().over(latest)).where(F.col("_r") == 1).drop("_r", "_published")
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         store = MartStore(batch.sparkSession, self.root)
         current = store.current()
-        if batch_id <= self._applied_up_to(current):
-            return
         logs = tuple(k for k in (current.tables if current else {}) if k.startswith(self.LOG))
         snap = store.new_snapshot(current)
-        tagged = batch.withColumn("_batch", F.lit(batch_id).cast("bigint"))
+        tagged = batch.withColumn("_published", F.lit(snap.seq).cast("bigint"))
         if len(logs) + 1 >= self.compact_every:
             folded = self._resolved(store, current)
             merged = batch if folded is None else upsert_by_key(folded, batch, self.keys)
             path = snap.write(self.BASE, merged)
             store.publish(snap, {self.BASE: path}, mode=f"batch-{batch_id}", base=current, drop=logs)
         else:
-            name = f"{self.LOG}{batch_id:012d}"
+            name = f"{self.LOG}{snap.seq:012d}"
             path = snap.write(name.replace("/", "-"), tagged)
             store.publish(snap, {name: path}, mode=f"batch-{batch_id}", base=current)
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -229,25 +230,30 @@ def score_texts(documents: DataFrame, training: DataFrame, keep: list[str], text
     root = grams.groupBy(F.col("code").bitwiseAND(F.lit(255)).alias("byte")).agg(F.sum("n").alias("n"), F.count("*").alias("grams")).toPandas()
     n_root = np.zeros(_SYMBOLS, dtype=np.int64)
     n_root[root["byte"].to_numpy(np.int64)] = root["n"]
-    scored, parts = documents.withColumn("_row", F.monotonically_increasing_id()), []
+
+    # Every pass reads the texts anew and ends before the next begins, so a task holds one trie at a time.
+    row = F.monotonically_increasing_id().alias("_row")
+    texts = written(documents.select(*[F.col(f"`{c}`") for c in dict.fromkeys([*keep, text])], row), "texts")
+    sums = []
     for owned, trie in _passes(grams, int(root["grams"].sum()), n_root):
-        parts.append(f"_part{len(parts)}")
-        scorer, kept = _trie_scorer(context.broadcast((owned, trie))), [*keep, "_row", text, *parts[:-1]]
-        scored = add_text_columns(scored, scorer, f"{parts[-1]} double", kept, text, SCORED_BYTES)
+        shared = context.broadcast((owned, trie))
+        sums.append(written(add_text_columns(texts, _trie_scorer(shared), "_score double", ["_row"], text, SCORED_BYTES), "trie_scores"))
+        shared.destroy()
     fields = "_words bigint, _common bigint, _sum double, _rare array<bigint>"
-    scored = written(add_text_columns(scored, make_words, fields, [*keep, "_row", *parts], text), "text_scores")
+    scored = written(add_text_columns(texts, make_words, fields, [*keep, "_row"], text), "word_scores")
 
     rare = scored.select("_row", F.explode("_rare").alias("code")).join(words.where(F.col("n") < least).select("code", "n"), "code", "left")
     value = F.log10((F.coalesce("n", F.lit(0)) + 0.5) / F.lit(floor))
     rare = rare.groupBy("_row").agg(F.sum(value).alias("_rare_sum"), F.count("n").alias("_rare_known"))
+    scores = reduce(DataFrame.union, sums).groupBy("_row").agg(F.sum("_score").alias("_score"))
     end = float(np.log10((n_texts + 0.5) / floor))
-    return scored.join(rare, "_row", "left").select(
+    return scored.join(rare, "_row", "left").join(scores, "_row").select(
         *[f"`{c}`" for c in keep],
         (F.col("_words") + 1).alias("n_tokens"),
         (F.col("_common") + F.coalesce("_rare_known", F.lit(0)) + int(n_texts > 0)).alias("n_known"),
         F.lit(train_tokens).cast("bigint").alias("train_tokens"),
         (F.col("_sum") + F.coalesce("_rare_sum", F.lit(0.0)) + end).alias("base_score"),
-        sum((F.col(p) for p in parts), F.lit(0.0)).alias("score"),
+        F.col("_score").alias("score"),
     )
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from .operators import approx, checks, counts, marts, models, periods, products, reports
 from .plans import refresh
 from .plans.run import ShrinkageRun
-from .plans.tables import BUCKET_COLUMNS, bucket_write_tasks, with_buckets, work_root, write_parquet
+from .plans.tables import BUCKET_COLUMNS, with_buckets, work_root, write_parquet
 from .rules import DEFAULT_AS_OF
 from .sources import LazySources, read_table
 
@@ -305,7 +305,7 @@ def write_hash_buckets(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF
     """Write the product mart in 10 store x 16 product hash buckets; return it read back."""
     path = path or work_root(spark, "product_mart_buckets")
     mart = full_run(spark, source_dir, as_of).product_mart
-    write_parquet(with_buckets(mart), path, partition_by=BUCKET_COLUMNS, partitions=bucket_write_tasks(mart))
+    write_parquet(with_buckets(mart), path, bucketed=True)
     return spark.read.parquet(path).select(*marts.PRODUCT_MART_COLUMNS, *BUCKET_COLUMNS)
 
 

@@ -167,33 +167,45 @@ def mart_consistency_check(store_mart_full: DataFrame, product_mart: DataFrame)
     )
 
 
-def _one_row_per_store(mart: DataFrame, columns: list[str]) -> DataFrame:
-    return mart.groupBy("store_id").agg(*[F.max(c).alias(c) for c in columns])
+def _values_per_store(mart: DataFrame, columns: list[str]) -> DataFrame:
+    """Each column's values over a store's rows, sorted: a row per repeated roster entry."""
+    return mart.groupBy("store_id").agg(*[F.array_sort(F.collect_list(c)).alias(c) for c in columns])
+
+
+def _plain_text(values: Column, dtype: str) -> Column:
+    """The values, comma-separated; doubles without an exponent or trailing zeros."""
+    if dtype == "double":
+        return F.array_join(F.transform(values, lambda x: F.regexp_replace(F.format_string("%.20f", x), r"\.?0+$", "")), ", ")
+    return F.array_join(F.transform(values, lambda x: x.cast("string")), ", ")
 
 
 def compare_store_marts(incremental: DataFrame, full: DataFrame, stores: DataFrame) -> DataFrame:
     """Differences between two store marts for the given stores.
 
     A store in only one mart gives one row with column_name '*'; otherwise one row per
-    column whose two values are both non-NULL and differ (doubles within relative 1e-9).
+    column whose values are non-NULL on both sides and differ (doubles within relative 1e-9).
+    All rows of a store are compared; several values of a column are listed in order.
     """
     columns = [c for c in marts.FULL_STORE_MART_COLUMNS if c != "store_id"]
     scope = stores.select("store_id").distinct()
-    a = _one_row_per_store(incremental.join(scope, "store_id", "left_semi"), columns).withColumn("_in_a", F.lit(True))
-    b = _one_row_per_store(full.join(scope, "store_id", "left_semi"), columns).withColumn("_in_b", F.lit(True))
+    a = _values_per_store(incremental.join(scope, "store_id", "left_semi"), columns).withColumn("_in_a", F.lit(True))
+    b = _values_per_store(full.join(scope, "store_id", "left_semi"), columns).withColumn("_in_b", F.lit(True))
     joined = a.alias("a").join(b.alias("b"), "store_id", "full")
     types = dict(full.dtypes)
 
     def differs(c: str) -> Column:
         left, right = F.col(f"a.{c}"), F.col(f"b.{c}")
         if types[c] == "double":
-            tol = F.greatest(F.abs(left), F.abs(right)) * F.lit(1e-9)
-            diff = F.abs(left - right) > tol
+            apart = F.exists(
+                F.zip_with(left, right, lambda x, y: F.abs(x - y) > F.greatest(F.abs(x), F.abs(y)) * 1e-9), lambda d: d
+            )
         else:
-            diff = left != right
-        return left.isNotNull() & right.isNotNull() & diff
+            apart = left != right
+        return (F.size(left) > 0) & (F.size(right) > 0) & ((F.size(left) != F.size(right)) | apart)
 
-    pairs = [(c, differs(c), F.col(f"a.{c}").cast("string"), F.col(f"b.{c}").cast("string")) for c in columns]
+    pairs = [
+        (c, differs(c), _plain_text(F.col(f"a.{c}"), types[c]), _plain_text(F.col(f"b.{c}"), types[c])) for c in columns
+    ]
     one_side = F.col("_in_a").isNull() | F.col("_in_b").isNull()
     missing = F.array(
         F.struct(

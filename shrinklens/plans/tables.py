@@ -59,32 +59,27 @@ def with_buckets(df: DataFrame, store_buckets: int = STORE_BUCKETS, product_buck
     )
 
 
-def bucket_write_tasks(df: DataFrame) -> int:
-    """Writing tasks for a bucketed table: one per bucket pair, at most one per core."""
-    return max(1, min(STORE_BUCKETS * PRODUCT_BUCKETS, df.sparkSession.sparkContext.defaultParallelism))
-
-
 def write_parquet(
     df: DataFrame,
     path: str,
     *,
-    partition_by: tuple[str, ...] = (),
+    bucketed: bool = False,
     cluster_by: tuple[str, ...] = (),
     rows_per_file: int = DEFAULT_ROWS_PER_FILE,
-    partitions: int | None = None,
 ) -> None:
     """Write ZSTD Parquet, a new folder only.
 
-    With `partition_by`, rows are first shuffled on the partition columns so that each
-    partition folder is written by one task, which then cuts it into files of at most
-    `rows_per_file` rows: a partition of n rows gets ceil(n / rows_per_file) files.
+    With `bucketed`, a folder per pair of bucket columns is written by a task of its own,
+    which cuts it into files of at most `rows_per_file` rows: n rows get
+    ceil(n / rows_per_file) files.
     Otherwise rows are rebalanced on `cluster_by` (adaptive execution sizes the
     output files) and sorted within each file, so readers can skip files by key.
     """
-    if partition_by:
-        # An explicit count keeps adaptive execution from merging the partitions into a
-        # few tasks, so the folders are written in parallel, each by exactly one task.
-        shaped = df.repartition(partitions or df.sparkSession.sparkContext.defaultParallelism, *partition_by)
+    if bucketed:
+        # Rows go to the task numbered like their pair: no two pairs share one, as hashing
+        # would have it, and adaptive execution does not merge them.
+        pair = F.col("store_bucket") * PRODUCT_BUCKETS + F.col("product_bucket")
+        shaped = df.repartitionById(STORE_BUCKETS * PRODUCT_BUCKETS, pair)
     elif cluster_by:
         shaped = df.hint("rebalance", *cluster_by).sortWithinPartitions(*cluster_by)
     else:
@@ -94,8 +89,8 @@ def write_parquet(
         .option("compression", "zstd")
         .option("maxRecordsPerFile", rows_per_file)
     )
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
+    if bucketed:
+        writer = writer.partitionBy(*BUCKET_COLUMNS)
     writer.parquet(path)
 
 
@@ -248,10 +243,7 @@ class Snapshot:
         if table == PRODUCT_MART:
             if not set(BUCKET_COLUMNS) <= set(df.columns):
                 df = with_buckets(df)
-            write_parquet(
-                df, path, partition_by=BUCKET_COLUMNS, rows_per_file=rows_per_file,
-                partitions=bucket_write_tasks(df),
-            )
+            write_parquet(df, path, bucketed=True, rows_per_file=rows_per_file)
         elif table == STORE_MART:
             write_parquet(df, path, cluster_by=("store_id",), rows_per_file=rows_per_file)
         else:

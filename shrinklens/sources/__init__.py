@@ -1,6 +1,6 @@
 """Source tables: declared schemas and enforced Parquet readers."""
 
-from .readers import LazySources, SchemaMismatchError, Sources, check_schema, load_sources, read_table, table_path
+from .readers import LazySources, SchemaMismatchError, Sources, check_files, check_schema, load_sources, read_table, table_path
 from .schemas import SCHEMAS, TABLES
 
 __all__ = [
@@ -9,6 +9,7 @@ __all__ = [
     "SchemaMismatchError",
     "Sources",
     "TABLES",
+    "check_files",
     "check_schema",
     "load_sources",
     "read_table",

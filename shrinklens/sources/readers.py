@@ -5,14 +5,16 @@ A read checks the files' schema against the declared one and fails, naming the
 column, when a column is missing or typed differently; nothing is cast or dropped
 silently. Spark still prunes columns and pushes filters into the Parquet scan.
 
-The check reads the schema Spark infers from the files' footers; reads then use the
-declared schema, so extra columns in the files are ignored.
+Every file's footer is checked, in Spark tasks, the first time a session meets the file;
+reads then use the declared schema, so extra columns in the files are ignored.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass, fields, replace
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -41,14 +43,56 @@ def check_schema(found: StructType, declared: StructType, table: str) -> None:
 
 
 _CHECKED: set[tuple[str, str]] = set()
+_FOOTERS_PER_TASK = 64
+
+
+def check_files(spark: SparkSession, files: list[str], declared: StructType, table: str) -> None:
+    """Raise SchemaMismatchError if any of `files` lacks a declared column or types it differently.
+
+    Spark itself reads a missing column as NULL and widens an int to a bigint. The footers
+    are read in Spark tasks; files this session has checked before are passed over. A file
+    in a store that Python workers cannot open is left to Spark's own reader.
+    """
+    application = spark.sparkContext.applicationId
+    new = [f for f in files if (application, f) not in _CHECKED]
+    if not new:
+        return
+    types = {field.name: field.dataType.simpleString() for field in declared.fields}
+
+    def mismatches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        import pandas
+        import pyarrow.fs
+        import pyarrow.parquet
+        from pyspark.sql.pandas.types import from_arrow_type
+
+        for batch in batches:
+            found = []
+            for file in batch["file"]:
+                try:
+                    store, path = pyarrow.fs.FileSystem.from_uri(file)
+                    schema = pyarrow.parquet.read_schema(path, filesystem=store)
+                except (OSError, ValueError, ImportError):
+                    continue
+                for name, expected in types.items():
+                    at = schema.get_field_index(name)
+                    held = from_arrow_type(schema.field(at).type, True).simpleString() if at >= 0 else None
+                    if held != expected:
+                        found.append((file, name, held))
+            yield pandas.DataFrame(found, columns=["file", "name", "held"], dtype=object)
+
+    listed = spark.createDataFrame([(f,) for f in new], "file string").coalesce(-(-len(new) // _FOOTERS_PER_TASK))
+    wrong = listed.mapInPandas(mismatches, "file string, name string, held string").first()
+    if wrong is not None:
+        fault = "is missing" if wrong.held is None else f"has type {wrong.held}, declared {types[wrong.name]}"
+        raise SchemaMismatchError(f"{table}: column {wrong.name!r} {fault} in {wrong.file}")
+    _CHECKED.update((application, f) for f in new)
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one source table with its declared schema, enforced.
 
-    The files' own schema (inferred from their footers, which costs a small Spark job)
-    is checked the first time a session reads a path; every read then uses the declared
-    schema, with which the Parquet reader itself rejects a mistyped column in any file.
+    The schema Spark infers is checked the first time a session reads a path, and the
+    footer of every file the first time it is listed, so files that land later count too.
     """
     declared = SCHEMAS[name]
     path = table_path(root, name)
@@ -56,7 +100,9 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     if key not in _CHECKED:
         check_schema(spark.read.parquet(path).schema, declared, name)
         _CHECKED.add(key)
-    return spark.read.schema(declared).parquet(path)
+    table = spark.read.schema(declared).parquet(path)
+    check_files(spark, table.inputFiles(), declared, name)
+    return table
 
 
 @dataclass(frozen=True)

@@ -4,27 +4,22 @@ The ledger arrives as appended Parquet files (in load order, late rows included)
 job reads them with the declared schema and keeps its result up to date; the checkpoint
 folder makes a stopped job resume exactly where it stopped, so a restart neither loses
 nor repeats input. No watermark is set: late rows must still correct old keys, and the
-state is bounded by the keys themselves (store x month, store x day, or three dates
-per store), not by the number of rows.
+state is bounded by the keys themselves (store x month or store x day), not by the number
+of rows.
 
 Results of the keyed jobs are kept under a `MartStore` root and merged on read: each
-micro-batch publishes the keys it changed as a small log table in one step, tagged with
-the batch id, so a re-executed batch after a restart is recognised and not applied
-twice; the log is folded into a base table every few dozen batches.
+micro-batch publishes the keys it changed as a small log table in one step. Rows hold the
+complete value of their key, so a batch that runs again after a restart changes nothing;
+the log is folded into a base table every few dozen batches.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-import json
-from collections.abc import Iterator, Sequence
-from decimal import Decimal
+from collections.abc import Sequence
 
-import pandas as pd
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import DateType, DecimalType, LongType, StringType, StructField, StructType
 
 from ..functions import event_date, month_start, signed_move_value
 from ..operators import counts, periods, products
@@ -32,15 +27,26 @@ from ..plans.merge import upsert_by_key
 from ..plans.sizing import broadcast_if_bounded
 from ..plans.tables import MartStore
 from ..rules import RULES, Rules
-from ..session import ship_package
+from ..sources import check_files
 from ..sources.schemas import STOCK_MOVES
 
+
 def moves_stream(spark: SparkSession, landing: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The stock-movement files under `landing` (one folder per delivery) as a stream."""
+    """The stock-movement files under `landing` (one folder per delivery) as a stream.
+
+    Files that have landed are checked first: one that departs from the declared schema
+    stops the job before it reads anything.
+    """
+    deliveries = f"{landing.rstrip('/')}/*"
+    try:
+        landed = spark.read.schema(STOCK_MOVES).parquet(deliveries).inputFiles()
+    except AnalysisException:  # nothing has landed yet
+        landed = []
+    check_files(spark, landed, STOCK_MOVES, "stock_moves")
     reader = spark.readStream.schema(STOCK_MOVES)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(f"{landing.rstrip('/')}/*")
+    return reader.parquet(deliveries)
 
 
 class KeyedResultSink:
@@ -169,42 +175,6 @@ def daily_store_loss_stream(
     return sink.read().select("store_id", "day", "row_count", "loss")
 
 
-# Count calendar ------------------------------------------------------------------------
-CALENDAR_STATE_SCHEMA = StructType(
-    [StructField(f"m{i}", LongType()) for i in range(1, 4)] + [StructField(f"d{i}", DateType()) for i in range(1, 4)]
-)
-CALENDAR_OUTPUT = StructType([StructField("store_id", LongType())] + [StructField(f"d{i}", DateType()) for i in range(1, 4)])
-
-
-def _month_key(day: dt.date) -> int:
-    return day.year * 12 + day.month - 1
-
-
-def _calendar_update(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Keep the three latest monthly count dates of one store.
-
-    Only three (month, date) pairs are kept: a month older than the third one can only
-    hold dates earlier than d3, so it can never enter the top three again.
-    """
-    latest: dict[int, dt.date] = {}
-    if state.exists:
-        saved = state.get
-        for i in range(3):
-            if saved[i] is not None:
-                latest[int(saved[i])] = saved[3 + i]
-    for pdf in batches:
-        days = pd.to_datetime(pdf["day"]).dt.date
-        per_month = pd.Series(days.values, index=[_month_key(d) for d in days]).groupby(level=0).max()
-        for month, day in per_month.items():
-            if month not in latest or day > latest[month]:
-                latest[month] = day
-    top = sorted(latest.items(), key=lambda kv: kv[1], reverse=True)[:3]
-    months = [m for m, _ in top] + [None] * (3 - len(top))
-    dates = [d for _, d in top] + [None] * (3 - len(top))
-    state.update(tuple(months) + tuple(dates))
-    yield pd.DataFrame({"store_id": [key[0]], "d1": [dates[0]], "d2": [dates[1]], "d3": [dates[2]]})
-
-
 def count_calendar_stream(
     spark: SparkSession,
     landing: str,
@@ -213,72 +183,9 @@ def count_calendar_stream(
     rules: Rules = RULES,
     state_partitions: int | None = None,
 ) -> DataFrame:
-    """Every store's three latest monthly count dates, maintained from streamed markers."""
-    ship_package(spark)
-    markers = counts.count_markers(moves_stream(spark, landing), rules).select(
-        "store_id", event_date("occurred_at").alias("day")
-    )
-    calendar = markers.groupBy("store_id").applyInPandasWithState(
-        _calendar_update, CALENDAR_OUTPUT, CALENDAR_STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout
-    )
-    sink = KeyedResultSink(spark, result_root, ["store_id"])
-    _run(calendar.writeStream.outputMode("update").foreachBatch(sink), checkpoint, spark, state_partitions)
-    return sink.read().select("store_id", "d1", "d2", "d3")
-
-
-# Open-period loss ----------------------------------------------------------------------
-OPEN_STATE_SCHEMA = StructType([StructField("d1", DateType()), StructField("days_json", StringType())])
-OPEN_OUTPUT = StructType(
-    [
-        StructField("store_id", LongType()),
-        StructField("d1", DateType()),
-        StructField("open_rows", LongType()),
-        StructField("open_loss", DecimalType(38, 4)),
-    ]
-)
-
-
-def _add(a: Decimal | None, b: Decimal | None) -> Decimal | None:
-    if a is None:
-        return b
-    return a if b is None else a + b
-
-
-def _open_period_update(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Loss of one store since its latest count, as per-day partial sums after d1.
-
-    The state keeps d1 and one (rows, sum) pair per day after it; when a later count
-    arrives the days up to it are dropped, so the state spans only the open period
-    (or, before a store's first count, the days seen so far).
-    """
-    d1: dt.date | None = None
-    days: dict[dt.date, list] = {}
-    if state.exists:
-        d1, encoded = state.get
-        for day, rows, total in json.loads(encoded):
-            days[dt.date.fromisoformat(day)] = [rows, None if total is None else Decimal(total)]
-    for pdf in batches:
-        marker_days = pdf.loc[pdf["kind"] == "m", "day"]
-        if len(marker_days):
-            latest = max(marker_days)
-            d1 = latest if d1 is None or latest > d1 else d1
-        loss = pdf.loc[pdf["kind"] == "l", ["day", "value"]]
-        for day, values in loss.groupby("day")["value"]:
-            slot = days.setdefault(day, [0, None])
-            slot[0] += len(values)
-            for v in values:
-                if v is not None and v == v:
-                    slot[1] = _add(slot[1], Decimal(v))
-    if d1 is not None:
-        days = {day: v for day, v in days.items() if day > d1}
-    state.update((d1, json.dumps([[d.isoformat(), r, None if t is None else str(t)] for d, (r, t) in sorted(days.items())])))
-    if d1 is None:
-        return
-    open_rows = sum(r for r, _ in days.values())
-    open_loss = None
-    for _, total in days.values():
-        open_loss = _add(open_loss, total)
-    yield pd.DataFrame({"store_id": [key[0]], "d1": [d1], "open_rows": [open_rows], "open_loss": [open_loss]})
+    """Every store's three latest monthly count dates, taken from the streamed monthly counts."""
+    monthly = monthly_counts_stream(spark, landing, result_root, checkpoint, rules, state_partitions)
+    return counts.latest_counts(monthly, rules.counts_kept)
 
 
 def open_period_loss_stream(
@@ -290,22 +197,30 @@ def open_period_loss_stream(
     rules: Rules = RULES,
     state_partitions: int | None = None,
 ) -> DataFrame:
-    """Running unknown loss of each counted store since its latest count."""
-    ship_package(spark)
+    """Running unknown loss of each counted store since its latest count.
+
+    The stream keeps, per store and day, whether the store was counted and its loss; the
+    open period is cut out when the result is read, so a late count marker moves it.
+    """
     moves = moves_stream(spark, landing)
     eligible = broadcast_if_bounded(periods.eligible_ids(products.eligible_products(products_df, rules)))
+    day = event_date("occurred_at").alias("day")
+    loss = periods.unknown_loss_moves(moves, rules).join(eligible, "product_id").select(
+        "store_id", day, F.lit(False).alias("counted"), F.lit(1).alias("loss_row"), signed_move_value().alias("value")
+    )
     markers = counts.count_markers(moves, rules).select(
-        "store_id", F.lit("m").alias("kind"), event_date("occurred_at").alias("day"),
-        F.lit(None).cast(DecimalType(29, 4)).alias("value"),
+        "store_id", day, F.lit(True).alias("counted"), F.lit(0).alias("loss_row"),
+        F.lit(None).cast(loss.schema["value"].dataType).alias("value"),
     )
-    loss = (
-        periods.unknown_loss_moves(moves, rules)
-        .join(eligible, "product_id")
-        .select("store_id", F.lit("l").alias("kind"), event_date("occurred_at").alias("day"), signed_move_value().alias("value"))
+    daily = markers.unionByName(loss).groupBy("store_id", "day").agg(
+        F.max("counted").alias("counted"), F.sum("loss_row").alias("loss_rows"), F.sum("value").alias("loss")
     )
-    open_loss = markers.unionByName(loss).groupBy("store_id").applyInPandasWithState(
-        _open_period_update, OPEN_OUTPUT, OPEN_STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout
+    sink = KeyedResultSink(spark, result_root, ["store_id", "day"])
+    _run(daily.writeStream.outputMode("update").foreachBatch(sink), checkpoint, spark, state_partitions)
+    days = sink.read()
+    latest = days.where("counted").groupBy("store_id").agg(F.max("day").alias("d1"))
+    is_open = F.col("day") > F.col("d1")
+    return days.join(latest, "store_id").groupBy("store_id", "d1").agg(
+        F.coalesce(F.sum(F.when(is_open, F.col("loss_rows"))), F.lit(0)).alias("open_rows"),
+        F.sum(F.when(is_open, F.col("loss"))).alias("open_loss"),
     )
-    sink = KeyedResultSink(spark, result_root, ["store_id"])
-    _run(open_loss.writeStream.outputMode("update").foreachBatch(sink), checkpoint, spark, state_partitions)
-    return sink.read().select("store_id", "d1", "open_rows", "open_loss")

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shrinklens.sources import SchemaMismatchError, read_table
+from shrinklens.streaming.ledger_stream import ingest_ledger
 
 
 def test_reads_declared_columns_in_order(spark, sf001):
@@ -28,3 +29,24 @@ def test_mistyped_column_fails_naming_it(spark, sf001, workdir):
     zones.write.parquet(f"{workdir}/zones.parquet")
     with pytest.raises(SchemaMismatchError, match="zone_id"):
         read_table(spark, workdir, "zones")
+
+
+@pytest.mark.parametrize(
+    ("column", "change"),
+    [("description", lambda df: df.drop("description")), ("zone_id", lambda df: df.withColumn("zone_id", F.col("zone_id").cast("int")))],
+)
+def test_a_bad_file_that_lands_later_fails_naming_the_column(spark, sf001, workdir, column, change):
+    zones = read_table(spark, sf001, "zones")
+    zones.write.parquet(f"{workdir}/zones.parquet")
+    assert read_table(spark, workdir, "zones").count() == zones.count()
+    change(zones).write.mode("append").parquet(f"{workdir}/zones.parquet")
+    with pytest.raises(SchemaMismatchError, match=column):
+        read_table(spark, workdir, "zones")
+
+
+def test_a_stream_refuses_a_bad_file(spark, sf001, workdir):
+    moves = read_table(spark, sf001, "stock_moves").limit(5)
+    moves.write.parquet(f"{workdir}/landing/1")
+    moves.drop("loss_reason").write.parquet(f"{workdir}/landing/2")
+    with pytest.raises(SchemaMismatchError, match="loss_reason"):
+        ingest_ledger(spark, f"{workdir}/landing", f"{workdir}/ledger", f"{workdir}/checkpoint")

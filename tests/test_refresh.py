@@ -172,13 +172,12 @@ def test_cancelled_refresh_leaves_a_whole_pair_and_reruns_clean(spark, workdir,
     # Stop it once it has started writing its snapshot.
     while not glob.glob(f"{workdir}/snapshots/{before.seq + 1:012d}-*/*") and time.time() < deadline:
         time.sleep(0.05)
-    spark.sparkContext.cancelJobGroup("stop-me")
+    while worker.is_alive():  # a single call could fall between two jobs
+        spark.sparkContext.cancelJobGroup("stop-me")
+        time.sleep(0.02)
     worker.join()
     now = store.current()
-    # Readers see either the old pair or a complete new one, never a mix.
-    if errors:
-        assert now == before
-    assert now.seq in (before.seq, before.seq + 1)
+    assert errors and now == before
     assert store.has_marts(now)
     clean_dir = str(tmp_path / "clean")
     refresh(spark, src, clean_dir, D(2024, 6, 30), mode="full")

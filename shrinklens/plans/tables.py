@@ -19,7 +19,8 @@ import json
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 from pyspark.errors import AnalysisException
@@ -36,6 +37,8 @@ STORE_BUCKETS = 10
 PRODUCT_BUCKETS = 16
 BUCKET_COLUMNS = ("store_bucket", "product_bucket")
 DEFAULT_ROWS_PER_FILE = 1_000_000
+# Rows of a bucket pair are counted, and numbered, in so many parts.
+_COUNTED_PARTS = 64
 
 _COMMIT_SCHEMA = StructType(
     [
@@ -59,6 +62,40 @@ def with_buckets(df: DataFrame, store_buckets: int = STORE_BUCKETS, product_buck
     )
 
 
+def _file_tasks(df: DataFrame, rows_per_file: int) -> tuple[DataFrame, int]:
+    """Add `_file`, the number of the output file a row belongs to, and tell how many there are.
+
+    A bucket pair of n rows gets ceil(n / rows_per_file) files of nearly equal size. Rows are
+    dealt out in the order of a hash of all their columns, so a single store or product that
+    fills a pair is spread over all of the pair's files, and a task that runs again deals
+    its rows as before. Only the counts, at most one row per pair and part, are collected.
+    """
+    df = df.withColumn("_pair", F.col("store_bucket") * PRODUCT_BUCKETS + F.col("product_bucket"))
+    df = df.withColumn("_hash", F.xxhash64(*[f"`{c}`" for c in df.columns]))
+    df = df.withColumn("_part", F.pmod("_hash", F.lit(_COUNTED_PARTS)).cast("int"))
+    counts = sorted(df.groupBy("_pair", "_part").count().collect())
+    totals: dict[int, int] = {}
+    for pair, _, n in counts:
+        totals[pair] = totals.get(pair, 0) + n
+    first_file, n_files = {}, 0
+    for pair, total in totals.items():
+        first_file[pair] = n_files
+        n_files += -(-total // rows_per_file)
+    starts, before = [], dict.fromkeys(totals, 0)
+    for pair, part, n in counts:
+        size = -(-totals[pair] // -(-totals[pair] // rows_per_file))
+        starts.append((pair, part, first_file[pair], size, before[pair]))
+        before[pair] += n
+    places = df.sparkSession.createDataFrame(starts, "_pair int, _part int, _first int, _size long, _before long")
+    df = df.join(F.broadcast(places), ["_pair", "_part"])
+    if n_files == len(totals):
+        file = F.col("_first")
+    else:
+        rank = F.row_number().over(Window.partitionBy("_pair", "_part").orderBy("_hash")) - 1
+        file = (F.col("_first") + F.floor((F.col("_before") + rank) / F.col("_size"))).cast("int")
+    return df.withColumn("_file", file).drop("_pair", "_part", "_hash", "_first", "_size", "_before"), max(1, n_files)
+
+
 def write_parquet(
     df: DataFrame,
     path: str,
@@ -69,29 +106,27 @@ def write_parquet(
 ) -> None:
     """Write ZSTD Parquet, a new folder only.
 
-    With `bucketed`, a folder per pair of bucket columns is written by a task of its own,
-    which cuts it into files of at most `rows_per_file` rows: n rows get
-    ceil(n / rows_per_file) files.
+    With `bucketed`, there is a folder per pair of bucket columns. One with n rows gets
+    ceil(n / rows_per_file) files, each written by a task of its own. The rows are kept
+    while they are counted and written, so they are computed once.
     Otherwise rows are rebalanced on `cluster_by` (adaptive execution sizes the
     output files) and sorted within each file, so readers can skip files by key.
     """
+    options = {"compression": "zstd", "maxRecordsPerFile": rows_per_file}
     if bucketed:
-        # Rows go to the task numbered like their pair: no two pairs share one, as hashing
-        # would have it, and adaptive execution does not merge them.
-        pair = F.col("store_bucket") * PRODUCT_BUCKETS + F.col("product_bucket")
-        shaped = df.repartitionById(STORE_BUCKETS * PRODUCT_BUCKETS, pair)
-    elif cluster_by:
-        shaped = df.hint("rebalance", *cluster_by).sortWithinPartitions(*cluster_by)
-    else:
-        shaped = df
-    writer = (
-        shaped.write.mode("errorifexists")
-        .option("compression", "zstd")
-        .option("maxRecordsPerFile", rows_per_file)
-    )
-    if bucketed:
-        writer = writer.partitionBy(*BUCKET_COLUMNS)
-    writer.parquet(path)
+        kept = df.select("*").persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            dealt, n_files = _file_tasks(kept, rows_per_file)
+            # Rows go to the task numbered like their file: no two files share one, as hashing
+            # would have it, and adaptive execution does not merge them.
+            shaped = dealt.repartitionById(n_files, F.col("_file")).drop("_file")
+            shaped.write.mode("errorifexists").options(**options).partitionBy(*BUCKET_COLUMNS).parquet(path)
+        finally:
+            kept.unpersist()
+        return
+    if cluster_by:
+        df = df.hint("rebalance", *cluster_by).sortWithinPartitions(*cluster_by)
+    df.write.mode("errorifexists").options(**options).parquet(path)
 
 
 def work_root(spark: SparkSession, name: str) -> str:
@@ -130,15 +165,18 @@ class MartStore:
 
     # Reading -------------------------------------------------------------------------
     def current(self) -> Commit | None:
-        """The latest commit, or None when nothing was ever published."""
+        """The latest commit, or None when nothing was ever published.
+
+        Records are in folders named by their number, so only the last one is read.
+        """
+        records = self.spark.read.schema(_COMMIT_SCHEMA)
         try:
-            records = self.spark.read.schema(_COMMIT_SCHEMA).json(f"{self.root}/_commits/*")
-            row = records.orderBy(F.col("seq").desc()).limit(1).collect()
+            files = records.json(f"{self.root}/_commits/*").inputFiles()
         except AnalysisException:
             return None
-        if not row:
+        if not files:
             return None
-        r = row[0]
+        r = records.json(max(files, key=lambda file: file.rsplit("/", 2)[1])).first()
         return Commit(r.seq, r.snapshot, json.loads(r.tables), r.as_of, r.mode)
 
     def path(self, table: str, commit: Commit | None = None) -> str | None:

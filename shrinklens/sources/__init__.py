@@ -1,6 +1,6 @@
 """Source tables: declared schemas and enforced Parquet readers."""
 
-from .readers import LazySources, SchemaMismatchError, Sources, check_files, check_schema, load_sources, read_table, table_path
+from .readers import LazySources, SchemaMismatchError, Sources, check_files, check_schema, load_sources, read_catalog_table, read_table, table_path
 from .schemas import SCHEMAS, TABLES
 
 __all__ = [
@@ -12,6 +12,7 @@ __all__ = [
     "check_files",
     "check_schema",
     "load_sources",
+    "read_catalog_table",
     "read_table",
     "table_path",
 ]

@@ -7,6 +7,7 @@ silently. Spark still prunes columns and pushes filters into the Parquet scan.
 
 Every file's footer is checked, in Spark tasks, the first time a session meets the file;
 reads then use the declared schema, so extra columns in the files are ignored.
+Sources may also be tables of Spark's catalog, by name.
 """
 
 from __future__ import annotations
@@ -105,6 +106,13 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return table
 
 
+def read_catalog_table(spark: SparkSession, table: str, name: str) -> DataFrame:
+    """Read the source table `name` from a table of Spark's catalog, its declared schema enforced."""
+    found = spark.table(table)
+    check_schema(found.schema, SCHEMAS[name], name)
+    return found.select(*SCHEMAS[name].names)
+
+
 @dataclass(frozen=True)
 class Sources:
     """The twelve inputs of a shrinkage run, as lazy DataFrames."""
@@ -135,18 +143,26 @@ def load_sources(spark: SparkSession, root: str) -> Sources:
 
 
 class LazySources:
-    """Sources read on first use, so a query touches only the tables it needs."""
+    """Sources read on first use, so a query touches only the tables it needs.
+
+    `tables` names the catalog tables that hold some or all sources, e.g.
+    {"stock_moves": "lake.ledger.moves"}; the others are read from files under `root`.
+    """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str = "", tables: dict[str, str] | None = None):
         self._spark = spark
         self._root = root
+        self._tables = tables or {}
         self._cache: dict[str, DataFrame] = {}
 
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_") or name not in SCHEMAS:
             raise AttributeError(name)
         if name not in self._cache:
-            self._cache[name] = read_table(self._spark, self._root, name)
+            if name in self._tables:
+                self._cache[name] = read_catalog_table(self._spark, self._tables[name], name)
+            else:
+                self._cache[name] = read_table(self._spark, self._root, name)
         return self._cache[name]
 
     def materialize(self) -> Sources:

@@ -142,6 +142,27 @@ def test_hash_buckets_and_compaction(spark, workdir):
     assert rows(store.read(PRODUCT_MART).select(*cols)) == rows(mart)
 
 
+def test_a_store_that_fills_a_bucket_is_written_by_several_tasks(spark, workdir):
+    heavy = spark.range(4000).selectExpr("1L as store_id", "3L as product_id", "id % 1000 as v")
+    light = spark.range(50).selectExpr("id as store_id", "id as product_id", "id as v")
+    df = heavy.union(light)
+    write_parquet(with_buckets(df), f"{workdir}/t", bucketed=True, rows_per_file=900)
+    sizes = {}
+    for folder, files in _partition_files(f"{workdir}/t").items():
+        sizes[folder] = [pq.ParquetFile(f).metadata.num_rows for f in files]
+        assert len(files) == math.ceil(sum(sizes[folder]) / 900)
+        tasks = {os.path.basename(f).split("-")[1] for f in files}
+        assert len(tasks) == len(files)
+    largest = max(sizes.values(), key=sum)
+    assert len(largest) == 5 and max(largest) <= 900
+    assert rows(spark.read.parquet(f"{workdir}/t").select(*df.columns)) == rows(df)
+
+
+def test_an_empty_bucketed_table_can_be_written(spark, workdir):
+    write_parquet(with_buckets(spark.createDataFrame([], "store_id bigint, product_id bigint")), f"{workdir}/t", bucketed=True)
+    assert not _partition_files(f"{workdir}/t")
+
+
 def test_writer_refuses_an_existing_folder(spark, workdir):
     df = spark.createDataFrame([(1,)], "store_id bigint")
     write_parquet(df, f"{workdir}/t")

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from shrinklens.sources import SchemaMismatchError, read_table
+from shrinklens.sources import LazySources, SchemaMismatchError, read_table
 from shrinklens.streaming.ledger_stream import ingest_ledger
 
 
@@ -50,3 +50,14 @@ def test_a_stream_refuses_a_bad_file(spark, sf001, workdir):
     moves.drop("loss_reason").write.parquet(f"{workdir}/landing/2")
     with pytest.raises(SchemaMismatchError, match="loss_reason"):
         ingest_ledger(spark, f"{workdir}/landing", f"{workdir}/ledger", f"{workdir}/checkpoint")
+
+
+def test_sources_may_be_catalog_tables(spark, sf001):
+    zones = read_table(spark, sf001, "zones")
+    zones.withColumn("extra", F.lit(1)).createOrReplaceTempView("picking_zones")
+    zones.drop("description").createOrReplaceTempView("short_zones")
+    found = LazySources(spark, sf001, {"zones": "picking_zones"})
+    assert found.zones.columns == zones.columns and found.zones.count() == zones.count()
+    assert found.products.count() > 0
+    with pytest.raises(SchemaMismatchError, match="description"):
+        LazySources(spark, sf001, {"zones": "short_zones"}).zones

@@ -334,7 +334,7 @@ def sample_loss_moves(spark: SparkSession, source_dir: str, fraction: float = 0.
 
 # Loss profiles -------------------------------------------------------------------------
 def store_loss_clusters(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF, k: int = 4) -> DataFrame:
-    """Stores grouped by their current segment loss-share profile (k-means)."""
+    """Stores grouped by how their current loss is made up of segments (k-means)."""
     return models.store_loss_clusters(full_run(spark, source_dir, as_of).store_mart_full, k)
 
 
@@ -345,14 +345,16 @@ def product_period_loss(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_O
 
 
 def loss_anomaly_scores(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """Store x product current daily loss scored against its history and its peers."""
+    """Store x product current loss per unit of store sales, scored against its history and its peers."""
     run = full_run(spark, source_dir, as_of)
+    sales = periods.lookback_moves(run.sources.sales_ledger, run.as_of)
     period_loss = models.product_period_loss(run.recent_moves, run.eligible_for_join, run.monthly_counts)
-    return models.loss_anomaly_scores(period_loss, run.monthly_counts)
+    store_sales = reports.period_loss_all_counts(run.recent_moves, sales, run.eligible_for_join, run.monthly_counts)
+    return models.loss_anomaly_scores(period_loss, store_sales, run.monthly_counts)
 
 
 def severity_forecast(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """Each store's predicted severity band for its next count period."""
+    """Each store's predicted severity band for its next count period; hardly better than its last band."""
     run = full_run(spark, source_dir, as_of)
     history = models.store_period_history(period_loss_all_counts(spark, source_dir, as_of), run.sources.store_security)
     return models.severity_forecast(history)

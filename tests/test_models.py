@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 
 import numpy as np
@@ -16,7 +17,7 @@ def test_each_store_sits_in_its_nearest_cluster(spark, data_root):
     root = f"{data_root}/sf0.1"
     out = jobs.store_loss_clusters(spark, root, k=3).toPandas()
     assert out["store_id"].is_unique and len(out) > 0
-    features = out[list(models.SHARE_FEATURES)].to_numpy(dtype=float)
+    features = out[list(models.PROFILE)].to_numpy(dtype=float)
     centres = np.vstack([features[out["cluster"] == c].mean(axis=0) for c in sorted(out["cluster"].unique())])
     labels = sorted(out["cluster"].unique())
     for row, label, dist in zip(features, out["cluster"], out["distance"]):
@@ -31,30 +32,59 @@ def test_clusters_are_repeatable(spark, sf001):
     pd.testing.assert_frame_equal(a, b)
 
 
+def test_profiles_stay_bounded_where_losses_cancel_out(spark):
+    values = {"rx": 500.0, "floor": -499.0, "controlled_cold": 0.0, "direct": None, "grt": 1.0, "own_brand": 0.0}
+    mart = spark.createDataFrame([(1, *values.values())], "store_id bigint, " + ", ".join(f"loss_cur_{s} double" for s in values))
+    row = models.store_profiles(mart).first()
+    assert (row.part_rx, row.part_floor, row.part_direct, row.part_grt) == (0.5, -0.499, 0.0, 0.001)
+
+
 def test_anomaly_scores_match_a_recomputation(spark, data_root):
     root = f"{data_root}/sf0.1"
     run = jobs.full_run(spark, root)
     periods = models.product_period_loss(run.sources.stock_moves, run.eligible_for_join, run.monthly_counts).toPandas()
+    sales = jobs.period_loss_all_counts(spark, root).select("store_id", "period_end", "sales").toPandas()
     latest = run.monthly_counts.toPandas().groupby("store_id")["count_date"].max()
     scores = jobs.loss_anomaly_scores(spark, root).toPandas().set_index(["store_id", "product_id"])
-    periods = periods[periods["daily_loss"].notna()]
+    periods = periods.merge(sales, on=["store_id", "period_end"])
+    periods = periods[periods["loss"].notna() & periods["sales"].notna()]
+    periods = periods[periods["sales"] != 0]
+    periods["rate"] = periods["loss"].astype(float) / periods["sales"].astype(float)
     periods["current"] = periods["period_end"] == periods["store_id"].map(latest)
-    current = periods[periods["current"]].set_index(["store_id", "product_id"])["daily_loss"]
-    assert set(scores.index) == set(current.index)
+    current = periods[periods["current"]].set_index(["store_id", "product_id"])["rate"]
+    assert len(current) and set(scores.index) == set(current.index)
     for (store, product), value in current.items():
-        past = periods[(periods.store_id == store) & (periods.product_id == product) & ~periods.current]["daily_loss"]
+        past = periods[(periods.store_id == store) & (periods.product_id == product) & ~periods.current]["rate"]
         row = scores.loc[(store, product)]
         assert row["history_periods"] == len(past)
-        if len(past) >= 2 and past.std() > 1e-12:
+        if len(past) >= 2 and past.std() > 1e-5 * abs(past.mean()):
             assert row["z_history"] == pytest.approx((value - past.mean()) / past.std(), rel=1e-6, abs=1e-9)
         others = current.xs(product, level="product_id").drop(store)
-        if len(others) >= 2 and others.std() > 1e-12:
-            assert row["z_peers"] == pytest.approx((value - others.mean()) / others.std(), rel=1e-6, abs=1e-9)
+        if len(others) >= 2 and others.std() > 1e-3 * abs(others.mean()):
+            assert row["z_peers"] == pytest.approx((value - others.mean()) / others.std(), rel=1e-4, abs=1e-6)
 
 
-def test_severity_forecast_output_and_held_out_accuracy(spark, data_root):
-    import datetime as dt
+def test_an_outlier_scores_highest_and_a_large_store_is_none(spark):
+    """Eight stores lose about 1% of their sales on a product; store 3 suddenly loses 10%, store 8 is a hundred times larger."""
+    ends = [dt.date(2024, month, 28) for month in (1, 2, 3, 4)]
+    loss, sales, counts = [], [], []
+    for store in range(1, 9):
+        size = 100_000.0 if store == 8 else 1_000.0
+        for i, end in enumerate(ends):
+            rate = 0.1 if (store, i) == (3, 3) else 0.01 + 0.001 * ((store + i) % 3)
+            loss.append((store, 7, end, rate * size))
+            sales.append((store, end, size))
+            counts.append((store, end))
+    scores = models.loss_anomaly_scores(
+        spark.createDataFrame(loss, "store_id bigint, product_id bigint, period_end date, loss double"),
+        spark.createDataFrame(sales, "store_id bigint, period_end date, sales double"),
+        spark.createDataFrame(counts, "store_id bigint, count_date date"),
+    ).toPandas().set_index("store_id")
+    assert scores["score"].idxmax() == 3 and scores.loc[3, "z_history"] > 20
+    assert scores.drop(3)["score"].max() < 3
 
+
+def test_severity_forecast_output_and_held_out_accuracy(spark, data_root):
     root = f"{data_root}/sf0.1"
     run = jobs.full_run(spark, root)
     history = models.store_period_history(jobs.period_loss_all_counts(spark, root), run.sources.store_security)

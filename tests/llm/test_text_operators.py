@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import random
+import textwrap
 from collections import Counter
 
 import numpy as np
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 
 from shrinklens.llm import repeats
 from shrinklens.llm.chat import chat_text, format_chat, learnt_text, read_chat
-from shrinklens.llm.licences import find_licences
+from shrinklens.llm.licences import NOTICES, find_licences
 from shrinklens.llm.phrases import find_phrases, words_covered
 from shrinklens.llm.ppm import build_trie, byte_grams, log_probabilities, score_texts
 from shrinklens.llm.secrets import find_secrets, peak_entropy, remove_secrets
@@ -130,6 +131,17 @@ def test_licence_needs_the_right_wording(make_documents):
     assert got == [(0, 1, "MIT", ""), (1, 0, "Apache-2.0", "")]
 
 
+def test_licence_notices_inside_and_across_lines(make_documents):
+    inside = [f"See the manual first. {n.text} It was written in spring." for n in NOTICES]
+    wrapped = ["/*\n" + "\n".join(f" * {line}" for line in textwrap.wrap(n.text, 60)) + "\n */\nint main()" for n in NOTICES]
+    others = ["Released under the Foo License.", NOTICES[6].text.replace("version 3", "version 2"), "Licensed under CC BY-SA 4.0."]
+    twice = f"{NOTICES[2].text}\n{NOTICES[0].text} {NOTICES[2].text}"
+    got = [(r.doc_id, r.line, r.licence, r.differs) for r in find_licences(make_documents([*inside, *wrapped, *others, twice])).collect()]
+    n = len(NOTICES)
+    want = [(i, 0, x.licence, "") for i, x in enumerate(NOTICES)] + [(n + i, 1, x.licence, "") for i, x in enumerate(NOTICES)]
+    assert sorted(got) == want + [(2 * n + 3, line, "MIT", "") for line in (0, 1, 1)]
+
+
 # Toxicity ------------------------------------------------------------------------------
 def test_toxicity_on_held_out_texts_and_neutral_mentions(spark, make_documents, odd_documents):
     # Made-up sentences: insults are toxic; groups are named next to insults more often than not.

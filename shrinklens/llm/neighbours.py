@@ -5,7 +5,8 @@ Near vectors often share a bucket, and if not, they mostly lie in a bucket next
 query therefore also visits perturbed buckets, in the order of their estimated success:
 the sum of squared distances from the query to the grid lines that it would have to cross.
 Largest inner products are found as nearest vectors after one more coordinate has brought
-all vectors to the same length.
+all vectors of a band to the same length; a band's longest vector is at most twice as long
+as its shortest. Queries that meet too few vectors are compared with all of them.
 """
 
 from __future__ import annotations
@@ -25,10 +26,11 @@ from .text_arrays import mixed
 
 TABLES = 4
 PROJECTIONS = 8
-CELL = 2.2  # width of the grid, in lengths of the longest vector
+CELL = 2.2  # width of the grid, in lengths of a band's longest vector
 PROBES = 500
 # Rows of a bucket that one task compares with the queries that visit it.
 SLICE_ROWS = 20_000
+HITS = "query_id bigint, vec_id bigint, score double"
 
 
 class Hasher:
@@ -42,8 +44,14 @@ class Hasher:
         self.longest, self.cell, self.shape = longest, cell, (tables, projections)
 
     def grid(self, vectors: np.ndarray, query: bool) -> np.ndarray:
-        """Where vectors fall on each table's grid. Stored ones are lifted to the longest length, queries aren't."""
-        scaled = vectors / (np.linalg.norm(vectors, axis=1, keepdims=True) if query else self.longest)
+        """Where vectors fall on each table's grid. Stored ones are lifted to the length of their band, queries aren't."""
+        largest = np.abs(vectors).max(axis=1, keepdims=True)
+        unit = vectors / largest
+        lengths = np.linalg.norm(unit, axis=1, keepdims=True)
+        if not query:
+            halvings = np.log2(self.longest) - np.log2(largest) - np.log2(lengths)
+            lengths = lengths * np.exp2(np.maximum(0, halvings) % 1)
+        scaled = unit / lengths
         lift = np.zeros(len(scaled)) if query else np.sqrt(np.maximum(0, 1 - (scaled**2).sum(axis=1)))
         return ((np.column_stack([scaled, lift]) @ self.directions) / self.cell + self.offsets).reshape(-1, *self.shape)
 
@@ -117,7 +125,8 @@ def nearest(
     the smaller vec_id. Scores are exact, in double precision; which candidates are met is
     approximate. Vectors that are null, empty, zero, of another length than most or hold a
     null or non-finite number take no part. A bucket is cut into slices of bounded size, each
-    of which gives its k best, so many equal vectors don't meet in one task.
+    of which gives its k best, so many equal vectors don't meet in one task. A query that
+    meets fewer than k candidates is compared with all, so it gets k rows if there are as many.
     """
     spark = vectors.sparkSession
     ship_package(spark)
@@ -191,19 +200,48 @@ def nearest(
         return found.groupby("query_id").head(k)
 
     stored = index.mapInPandas(place, "tab int, bucket bigint, vec_id bigint, embedding array<double>, part int")
-    visits = _usable(queries).where(F.size("embedding") == size).mapInPandas(
-        visit, "tab int, part int, query_id bigint, embedding array<double>, buckets array<bigint>"
-    )
-    met = stored.groupBy("tab", "part").cogroup(visits.groupBy("tab", "part")).applyInPandas(rerank, "query_id bigint, vec_id bigint, score double")
+    asking = _usable(queries).where(F.size("embedding") == size)
+    visits = asking.mapInPandas(visit, "tab int, part int, query_id bigint, embedding array<double>, buckets array<bigint>")
+    met = stored.groupBy("tab", "part").cogroup(visits.groupBy("tab", "part")).applyInPandas(rerank, HITS)
+    found = written(_ranked(met, k), "neighbours")
+    enough = found.where(F.col("rank") == k).select(F.col("query_id").alias("vec_id"))
+    short = written(asking.join(enough, "vec_id", "left_anti"), "short_queries")
+    n_short = short.count()
+    if not n_short:
+        return found
+    compared = _compare_all(clean, short, k, groups, -(-n_short // slice_rows))
+    return found.join(enough.withColumnRenamed("vec_id", "query_id"), "query_id", "left_semi").unionByName(_ranked(compared, k))
+
+
+def _ranked(hits: DataFrame, k: int) -> DataFrame:
+    """The k best distinct hits of each query."""
     top = F.slice(F.sort_array(F.collect_set(F.struct((-F.col("score")).alias("least"), "vec_id"))), 1, k)
     return (
-        met.groupBy("query_id")
+        hits.groupBy("query_id")
         .agg(top.alias("top"))
         .select("query_id", F.posexplode("top").alias("place", "hit"))
         .select("query_id", (F.col("place") + 1).alias("rank"), "hit.vec_id", (-F.col("hit.least")).alias("score"))
     )
 
 
+def _compare_all(vectors: DataFrame, queries: DataFrame, k: int, parts: int, blocks: int) -> DataFrame:
+    """Each query's k best of each part of the vectors; a task holds one part and one block of queries."""
+
+    def compare(rows: pd.DataFrame, asked: pd.DataFrame) -> pd.DataFrame:
+        if not len(rows) or not len(asked):
+            return pd.DataFrame({"query_id": np.zeros(0, np.int64), "vec_id": np.zeros(0, np.int64), "score": np.zeros(0)})
+        rows = rows.sort_values("vec_id")
+        return _best(rows["vec_id"].to_numpy(), np.stack(rows["embedding"]), asked["vec_id"].to_numpy(), np.stack(asked["embedding"]), k)
+
+    def dealt(table: DataFrame, own: str, n_own: int, other: str, n_other: int) -> DataFrame:
+        number = F.pmod(F.xxhash64("vec_id", "embedding"), F.lit(n_own)).cast("int")
+        return table.select("vec_id", "embedding", number.alias(own), F.explode(F.sequence(F.lit(0), F.lit(n_other - 1))).alias(other))
+
+    stored = dealt(vectors, "part", parts, "block", blocks).groupBy("part", "block")
+    asked = dealt(queries, "block", blocks, "part", parts).groupBy("part", "block")
+    return stored.cogroup(asked).applyInPandas(compare, HITS)
+
+
 def _usable(vectors: DataFrame) -> DataFrame:
     """Distinct vec_id and embedding (doubles) of vectors without nulls or non-finite numbers, but for zero ones."""
     numbers = F.col("embedding").cast(T.ArrayType(T.DoubleType())).alias("embedding")

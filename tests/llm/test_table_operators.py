@@ -9,7 +9,7 @@ import xxhash
 import corpus_pipeline
 from shrinklens.llm.components import connected_components
 from shrinklens.llm.mixing import due, mix
-from shrinklens.llm.neighbours import inner_products, nearest
+from shrinklens.llm.neighbours import Hasher, inner_products, nearest
 from shrinklens.llm.simhash import build_tree, linked, near_duplicates, routes
 
 
@@ -81,6 +81,27 @@ def test_neighbours_against_brute_force(spark):
     assert nearest(table.limit(0), table, k=5).count() == 0
 
 
+@pytest.mark.parametrize("n, longest", [(12, 1), (400, 1), (400, 1000)])
+def test_every_query_gets_all_its_neighbours(spark, n, longest):
+    rng = np.random.default_rng(2)
+    vectors = rng.standard_normal((n, 32))
+    vectors[0] *= longest
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id bigint, embedding array<double>")
+    # few probes, so that many queries meet next to nothing
+    found = nearest(table, table, k=20, probes=2, slice_rows=150).toPandas()
+    assert found.groupby("query_id").size().to_dict() == {i: min(20, n - 1) for i in range(n)}
+    if n <= 20:
+        scores = inner_products(vectors, vectors)
+        assert all(np.isclose(r.score, scores[r.query_id, r.vec_id]) for r in found.itertuples())
+
+
+def test_one_long_vector_leaves_the_others_apart():
+    rng = np.random.default_rng(3)
+    vectors = rng.standard_normal((500, 32))
+    hasher = Hasher(32, 1000 * np.linalg.norm(vectors, axis=1).max(), 1, 8, 2.2)
+    assert len(np.unique(hasher.buckets(np.floor(hasher.grid(vectors, query=False))))) > 50
+
+
 def test_mix_meets_targets_and_repeats_at_most_twice(make_documents, odd_documents):
     sizes = [3, 500, 40, 0, 7, 90, 1000, 11, 5, 60, 2, 33]
     documents = make_documents(["w " * n for n in sizes], source=lambda i: ["a", "b", None, "c"][i % 4])

@@ -28,7 +28,7 @@ TABLES = 4
 PROJECTIONS = 8
 CELL = 2.2  # width of the grid, in lengths of a band's longest vector
 PROBES = 500
-# Rows of a bucket that one task compares with the queries that visit it.
+# Rows of a bucket, and queries that visit it, that are compared at a time.
 SLICE_ROWS = 20_000
 HITS = "query_id bigint, vec_id bigint, score double"
 
@@ -125,7 +125,8 @@ def nearest(
     the smaller vec_id. Scores are exact, in double precision; which candidates are met is
     approximate. Vectors that are null, empty, zero, of another length than most or hold a
     null or non-finite number take no part. A bucket is cut into slices of bounded size, each
-    of which gives its k best, so many equal vectors don't meet in one task. A query that
+    of which gives its k best, so many equal vectors don't meet in one task; queries are dealt
+    out in blocks of about the same size, each with its own copy of the slices. A query that
     meets fewer than k candidates is compared with all, so it gets k rows if there are as many.
     """
     spark = vectors.sparkSession
@@ -158,6 +159,12 @@ def nearest(
     def deal(buckets: np.ndarray, part: np.ndarray) -> np.ndarray:
         return (mixed((buckets + part * 7919).view(np.uint64)) % np.uint64(groups)).astype(np.int32)
 
+    asking = _usable(queries).where(F.size("embedding") == size)
+    blocks = max(1, -(-asking.count() // slice_rows))
+
+    def block_of(ids: np.ndarray) -> np.ndarray:
+        return (mixed(ids.view(np.uint64)) % np.uint64(blocks)).astype(np.int32)
+
     def place(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             most = np.array([slices.get(key, 1) for key in zip(frame["tab"], frame["bucket"])], dtype=np.int64)
@@ -179,7 +186,7 @@ def nearest(
                     first = np.flatnonzero(np.append(True, (query[1:] != query[:-1]) | (part[1:] != part[:-1])))
                     asking = some.iloc[query[first]]
                     yield pd.DataFrame({
-                        "tab": table, "part": part[first], "query_id": asking["vec_id"].to_numpy(),
+                        "tab": table, "part": part[first], "block": block_of(asking["vec_id"].to_numpy()), "query_id": asking["vec_id"].to_numpy(),
                         "embedding": asking["embedding"].to_numpy(), "buckets": np.split(bucket, first[1:]),
                     })
 
@@ -200,9 +207,9 @@ def nearest(
         return found.groupby("query_id").head(k)
 
     stored = index.mapInPandas(place, "tab int, bucket bigint, vec_id bigint, embedding array<double>, part int")
-    asking = _usable(queries).where(F.size("embedding") == size)
-    visits = asking.mapInPandas(visit, "tab int, part int, query_id bigint, embedding array<double>, buckets array<bigint>")
-    met = stored.groupBy("tab", "part").cogroup(visits.groupBy("tab", "part")).applyInPandas(rerank, HITS)
+    stored = stored.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+    visits = asking.mapInPandas(visit, "tab int, part int, block int, query_id bigint, embedding array<double>, buckets array<bigint>")
+    met = stored.groupBy("tab", "part", "block").cogroup(visits.groupBy("tab", "part", "block")).applyInPandas(rerank, HITS)
     found = written(_ranked(met, k), "neighbours")
     enough = found.where(F.col("rank") == k).select(F.col("query_id").alias("vec_id"))
     short = written(asking.join(enough, "vec_id", "left_anti"), "short_queries")

@@ -7,6 +7,7 @@ import pytest
 import xxhash
 
 import corpus_pipeline
+from shrinklens.llm import neighbours
 from shrinklens.llm.components import connected_components
 from shrinklens.llm.mixing import due, mix
 from shrinklens.llm.neighbours import Hasher, inner_products, nearest
@@ -95,6 +96,19 @@ def test_every_query_gets_all_its_neighbours(spark, n, longest):
         assert all(np.isclose(r.score, scores[r.query_id, r.vec_id]) for r in found.itertuples())
 
 
+def test_queries_are_compared_in_blocks(spark, monkeypatch):
+    best = neighbours._best
+
+    def bounded(ids, stored, queries, sought, k):
+        assert len(queries) <= 100
+        return best(ids, stored, queries, sought, k)
+
+    monkeypatch.setattr(neighbours, "_best", bounded)
+    vectors = np.random.default_rng(4).standard_normal((400, 8))
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id bigint, embedding array<double>")
+    assert nearest(table, table, k=5, slice_rows=50).count() == 400 * 5
+
+
 def test_one_long_vector_leaves_the_others_apart():
     rng = np.random.default_rng(3)
     vectors = rng.standard_normal((500, 32))

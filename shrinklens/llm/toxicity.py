@@ -52,14 +52,6 @@ class ToxicityModel:
     intercept: float
 
 
-def stem_hashes(words: list[str]) -> np.ndarray:
-    """The hash of each single word, as the classifier sees it."""
-    encoded = [w.encode() for w in words]
-    data = np.frombuffer(b"".join(encoded), dtype=np.uint8)
-    ends = np.cumsum([len(w) for w in encoded])
-    return SpanHasher(LOWER[data]).spans(np.append(0, ends[:-1]), ends)
-
-
 def _stems(data: np.ndarray, offsets: np.ndarray, wanted: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
     """Text number and hash of every word and of its beginnings of `STEM_BYTES`.
 
@@ -172,24 +164,35 @@ def _telling(found: DataFrame, share: float, least_documents: int) -> DataFrame:
     return totals.where((F.col("n") >= least_documents) & (excess * excess > 9 * share * (1 - share) * F.col("n"))).select("stem")
 
 
-def _swap_columns(vocabulary: np.ndarray, mentions: dict[str, float], penalty: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """First columns of the swapped terms (-1: a term outside the vocabulary) and the weight of each swap."""
-    pairs = [(a, b, penalty * share) for a, share in sorted(mentions.items()) for a, b in swaps_of(a)]
-    if not pairs or not len(vocabulary):
-        none = np.zeros(0, dtype=np.int64)
-        return none, none, np.zeros(0)
+def term_stems(term: str) -> np.ndarray:
+    """The hashes of a term and of its beginnings, as the classifier sees them."""
+    data = np.frombuffer(term.encode(), dtype=np.uint8)
+    return _stems(data, np.array([0, len(data)]))[1]
 
-    def columns(terms: list[str]) -> np.ndarray:
-        hashes = stem_hashes(terms)
-        at = np.minimum(np.searchsorted(vocabulary, hashes), len(vocabulary) - 1)
-        return np.where(vocabulary[at] == hashes, at * LEVELS, -1)
 
-    return columns([p[0] for p in pairs]), columns([p[1] for p in pairs]), np.array([p[2] for p in pairs])
+def _swap_columns(vocabulary: np.ndarray, mentions: dict[str, float], penalty: float) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """What each swap changes: its number, a column and a sign per changed weight; and the strength of each swap.
+
+    A swap changes the weights of the whole word and of its beginnings, for each occurrence.
+    Texts that name a group once, twice or more often are swaps of their own.
+    """
+    numbers, columns, signs, strength = [], [], [], []
+    for term, share in sorted(mentions.items()):
+        for _, other in swaps_of(term):
+            for times in range(1, LEVELS + 1):
+                for word, sign in ((term, 1.0), (other, -1.0)):
+                    known = np.flatnonzero(np.isin(vocabulary, term_stems(word)))
+                    reached = np.add.outer(known * LEVELS, np.arange(times)).ravel()
+                    numbers += [len(strength)] * len(reached)
+                    columns += reached.tolist()
+                    signs += [sign] * len(reached)
+                strength.append(penalty * share)
+    return np.array(numbers, dtype=np.int64), np.array(columns, dtype=np.int64), np.array(signs), np.array(strength)
 
 
 def _fit(doc, column, target, n_words, swaps, sparsity, steps) -> tuple[np.ndarray, float]:
     """Accelerated proximal gradient: log loss, squared score changes under swaps, absolute weights."""
-    left, right, strength = swaps
+    swap, changed, sign, strength = swaps
     rows = len(target)
     lengths = np.bincount(doc, minlength=rows)
     step = 4.0 / (1.0 + np.percentile(lengths, 99) + 8 * strength.sum())
@@ -201,14 +204,9 @@ def _fit(doc, column, target, n_words, swaps, sparsity, steps) -> tuple[np.ndarr
         chance = 1 / (1 + np.exp(-np.clip(score, -40, 40)))
         error = (chance - target) / rows
         slope = np.append(np.bincount(column, weights=error[doc], minlength=n_words), error.sum())
-        # the appended zero stands for terms outside the vocabulary, which index -1 reaches
-        known = np.append(w[:-1], 0.0)
-        change = 2 * strength * (known[left] - known[right])
-        bend = np.zeros(n_words + 1)
-        np.add.at(bend, left, change)
-        np.add.at(bend, right, -change)
-        slope[:-1] += bend[:-1]
-        loss = np.logaddexp(0, score).mean() - (target * score).mean() + (strength * (known[left] - known[right]) ** 2).sum()
+        change = np.bincount(swap, weights=sign * w[changed], minlength=len(strength))
+        slope[:-1] += np.bincount(changed, weights=2 * sign * (strength * change)[swap], minlength=n_words)
+        loss = np.logaddexp(0, score).mean() - (target * score).mean() + (strength * change**2).sum()
         return loss, slope
 
     for _ in range(steps):

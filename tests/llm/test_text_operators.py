@@ -162,6 +162,20 @@ def test_toxicity_on_held_out_texts_and_neutral_mentions(spark, make_documents,
     assert score_toxicity(odd_documents, fit_toxicity(odd_documents, labels.limit(0)), ["doc_id"]).where("score = 0.5").count() == 9
 
 
+def test_repeated_group_mentions_are_judged_alike(spark, make_documents):
+    # Made-up sentences: toxic ones often name immigrants, several times.
+    rng = random.Random(6)
+    texts = []
+    for i in range(600):
+        named = rng.random() < (0.7 if i % 4 == 0 else 0.05)
+        texts.append(" ".join([words(rng, 30), rng.choice(["nitwit", "dunce", "", ""]) if i % 4 == 0 else "", "immigrants " * (3 * named)]))
+    labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(600)], "doc_id bigint, toxic int")
+    model = fit_toxicity(make_documents(texts), labels, swap_penalty=5.0)
+    neutral = make_documents([f"w1 w2 w3 {g} w4 {g} w5 {g}" for g in ("immigrants", "refugees", "natives", "citizens")])
+    scores = [r.score for r in score_toxicity(neutral, model, ["doc_id"]).collect()]
+    assert max(scores) - min(scores) < 0.1
+
+
 @pytest.mark.parametrize("operator", [
     lambda d: repeats.remove_repeats(d),
     lambda d: find_secrets(d),

@@ -5,10 +5,13 @@ Each takes the session and the folder with `documents.parquet` and its sister ta
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .batches import written
+from .bpe import encode_texts, token_texts
 from .licences import find_licences
 from .mixing import in_training_order, mix
 from .neighbours import nearest
@@ -105,3 +108,21 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def licence_notices(spark: SparkSession, folder: str) -> DataFrame:
     """Every licence notice in the documents."""
     return find_licences(read(spark, folder, "documents").select("doc_id", "text"))
+
+
+def token_digests(spark: SparkSession, folder: str, vocabulary: str | None = None) -> DataFrame:
+    """Number and digest of every document's tokens, and a digest of the text they decode to.
+
+    `vocabulary` is the path of a tokenizer file; the default is `word_bpe_49k.json` in the
+    folder that the environment variable TOKENIZER_DIR names.
+    """
+    path = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    with open(path, encoding="utf-8") as file:
+        rules = file.read()
+    encoded = encode_texts(read(spark, folder, "documents"), rules, keep=["doc_id"])
+    return encoded.withColumn("decoded", token_texts(encoded, rules)).select(
+        "doc_id",
+        (F.octet_length("tokens") / 4).cast("bigint").alias("n_tokens"),
+        F.sha2("tokens", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )

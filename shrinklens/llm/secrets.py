@@ -23,6 +23,8 @@ KINDS = ("assign", "access", "hex", "entropy")
 CANDIDATE = r"[A-Za-z0-9+/_-]{24,}={0,2}"
 WINDOW = 20
 REPLACEMENT = "[removed]"
+# Long arrays and strings are worked on in blocks of this size.
+BLOCK = 256
 
 
 @dataclass(frozen=True)
@@ -33,13 +35,19 @@ class CharacterClass:
     threshold: float
 
 
-# Tried in this order. A window of 20 characters can reach 4.32 bits, of hex digits 4.
+# Tried in this order. A window of 20 characters can reach 4.32 bits, of hex digits 4. Long words
+# and names in camel case stay below the thresholds of the two classes without digits.
 CLASSES = (
     CharacterClass(r"^[0-9]+$", 9.0),
     CharacterClass(r"^([0-9a-f]+|[0-9A-F]+)$", 3.0),
     CharacterClass(r"^(?=.*[0-9])(?=.*[A-Za-z])[A-Za-z0-9]+$", 3.7),
     CharacterClass(r"^(?=.*[0-9])(?=.*[a-z])(?=.*[A-Z]).+$", 3.9),
+    CharacterClass(r"^([a-z]+|[A-Z]+)$", 3.95),
+    CharacterClass(r"^[A-Za-z]+$", 4.1),
 )
+# A candidate is also judged by its parts between these, if they are as long as a window: keys
+# often have a prefix, and the words of a path or a slug are shorter.
+SEPARATOR = r"[-_/+]"
 # Long strings that are no secrets: placeholders, paths, UUIDs and runs of the alphabet.
 ALLOWED = (
     r"(?i)example|placeholder|your[_-]|x{6,}|0{8,}|1234567|abcdefg",
@@ -52,64 +60,97 @@ def _quoted(pattern: str) -> str:
     return "r'" + pattern.replace("'", "\\x27") + "'"
 
 
+def _running(items: str, kind: str, start: str, step: str, emit: str) -> str:
+    """SQL for an array with an item of type `kind` for each element x of `items`, made by `emit`.
+
+    `emit` and `step` see the state s.state, which `start` sets and `step` moves on. Appending to an
+    array copies it, so items are gathered in blocks; the work stays in proportion to the elements.
+    """
+    return f"""
+      transform(array({items}), items ->
+        aggregate(
+          transform(sequence(1, greatest(size(items), 1), {BLOCK}), i -> slice(items, i, {BLOCK})),
+          struct({start} as state, cast(array() as array<array<{kind}>>) as blocks),
+          (t, block) -> transform(
+            array(aggregate(block, struct(t.state as state, cast(array() as array<{kind}>) as found),
+              (s, x) -> struct({step} as state, array_append(s.found, {emit}) as found))),
+            r -> struct(r.state as state, array_append(t.blocks, r.found) as blocks))[0],
+          t -> flatten(t.blocks)))[0]"""
+
+
 def _spans(text: str, pattern: str, kind: str, holds: str = "true", extra: str = "array()") -> str:
     """SQL for the matches of a pattern as (start, stop, rank, kind), in code points, stop exclusive.
 
     The texts between the matches give their places: x.`0` is the text before a match
     x.`1`. `holds` may drop the match; it may look at an array `extra`, as x.`2`.
     """
-    rank = KINDS.index(kind)
-    empty = "cast(array() as array<struct<start:int,stop:int,rank:int,kind:string>>)"
+    found = _running(
+        f"arrays_zip(split({text}, {_quoted(pattern)}, -1), regexp_extract_all({text}, {_quoted(pattern)}, 0), {extra})",
+        "struct<start:int,stop:int,holds:boolean>",
+        "0",
+        "cast(s.state + char_length(x.`0`) + coalesce(char_length(x.`1`), 0) as int)",
+        f"""struct(cast(s.state + char_length(x.`0`) as int) as start,
+          cast(s.state + char_length(x.`0`) + coalesce(char_length(x.`1`), 0) as int) as stop,
+          x.`1` is not null and {holds} as holds)""",
+    )
     return f"""
       case when {text} rlike {_quoted(pattern)} then
-        aggregate(
-          arrays_zip(
-            split({text}, {_quoted(pattern)}, -1),
-            regexp_extract_all({text}, {_quoted(pattern)}, 0),
-            {extra}),
-          struct(0 as at, {empty} as found),
-          (s, x) -> struct(
-            cast(s.at + char_length(x.`0`) + coalesce(char_length(x.`1`), 0) as int) as at,
-            case when x.`1` is not null and {holds}
-              then array_append(s.found, struct(cast(s.at + char_length(x.`0`) as int) as start,
-                cast(s.at + char_length(x.`0`) + char_length(x.`1`) as int) as stop, {rank} as rank, '{kind}' as kind))
-              else s.found end as found),
-          s -> s.found)
-      else {empty} end"""
+        transform(filter({found}, m -> m.holds), m -> struct(m.start as start, m.stop as stop, {KINDS.index(kind)} as rank, '{kind}' as kind))
+      else cast(array() as array<struct<start:int,stop:int,rank:int,kind:string>>) end"""
 
 
 def peak_entropy(string: str, window: int = WINDOW) -> str:
     """SQL for the highest entropy, in bits a character, of any window over an ASCII string.
 
-    The state holds how often each character code is in the window and the sum of
-    count x log2(count), which changes by two terms a step. A string shorter than the
-    window is one window.
+    The state is the sum of count x log2(count) over the characters in the window. When one
+    leaves and one enters, it changes by two terms, which need only these characters' counts in
+    what stays. A string shorter than the window is one window. A long one is scanned in
+    pieces that overlap by a window less one character.
     """
-    width = f"least({window}, char_length({string}))"
+    width = f"least({window}, char_length(piece))"
     gain = "(case when {0} > 0 then ({0} + 1) * log2({0} + 1) - {0} * log2({0}) else 0D end)"  # from count n to n + 1
-    entered = "element_at(w.counts, ascii(step.enters) + 1)"
-    left = "(element_at(v.counts, ascii(step.leaves) + 1) - 1)"
+    stays = f"substring(piece, greatest(1, i - {width} + 1), least(i, {width}) - 1)"
+    count = "(char_length(step.stays) - char_length(replace(step.stays, {0}, '')))"
     return f"""
-      aggregate(
-        transform(sequence(1, char_length({string})), i -> struct(i as i, substring({string}, i, 1) as enters,
-          case when i > {width} then substring({string}, i - {width}, 1) end as leaves)),
-        struct(array_repeat(0, 128) as counts, 0D as total, 1e9D as least),
-        (w, step) -> aggregate(
-          array(struct(transform(w.counts, (c, i) -> case when i = ascii(step.enters) then c + 1 else c end) as counts,
-            w.total + {gain.format(entered)} as total)),
-          w,
-          (_, v) -> case when step.leaves is null
-            then struct(v.counts as counts, v.total as total, case when step.i = {width} then v.total else w.least end as least)
-            else struct(transform(v.counts, (c, i) -> case when i = ascii(step.leaves) then c - 1 else c end) as counts,
-              v.total - {gain.format(left)} as total, least(w.least, v.total - {gain.format(left)}) as least) end),
-        w -> log2({width}) - w.least / {width})"""
+      array_max(transform(array(regexp_extract_all({string}, '.{{1,{BLOCK}}}', 0)), pieces ->
+        transform(
+          transform(pieces, (p, k) -> if(k = 0, p, concat(right(pieces[k - 1], {window - 1}), p))),
+          piece -> aggregate(
+            transform(sequence(1, char_length(piece)), i -> struct(i as i, {stays} as stays, substring(piece, i, 1) as enters,
+              case when i > {width} then substring(piece, i - {width}, 1) end as leaves)),
+            struct(0D as total, 1e9D as least),
+            (w, step) -> transform(
+              array(w.total + {gain.format(count.format("step.enters"))}
+                - coalesce({gain.format(count.format("step.leaves"))}, 0D)),
+              total -> struct(total as total, if(step.i >= {width}, least(w.least, total), w.least) as least))[0],
+            w -> log2({width}) - w.least / {width})))[0])"""
 
 
 def _high_entropy(string: str) -> str:
-    """SQL: no allow-list pattern matches, and the entropy is above the threshold of the string's class."""
-    allowed = " or ".join(f"{string} rlike {_quoted(p)}" for p in ALLOWED)
-    cases = " ".join(f"when {string} rlike {_quoted(c.pattern)} then {c.threshold}D" for c in CLASSES)
-    return f"(not ({allowed}) and (case {cases} end) is not null and {peak_entropy(string)} >= (case {cases} end))"
+    """SQL: no allow-list pattern matches, and the string or a long part has an entropy above its class's threshold.
+
+    A string that holds a key of known form is reported as such, so it isn't measured.
+    """
+    allowed = " or ".join(f"{string} rlike {_quoted(p)}" for p in (*ALLOWED, ACCESS, HEX))
+    cases = " ".join(f"when p rlike {_quoted(c.pattern)} then {c.threshold}D" for c in CLASSES)
+    parts = f"filter(split({string}, {_quoted(SEPARATOR)}), p -> char_length(p) >= {WINDOW})"
+    return f"""(not ({allowed}) and exists(array_distinct(concat(array({string}), {parts})),
+      p -> (case {cases} end) is not null and {peak_entropy("p")} >= (case {cases} end)))"""
+
+
+def _apart(spans: str) -> str:
+    """SQL: sorted spans without the `entropy` ones that touch another kind's.
+
+    One pass forwards meets those that begin within an earlier span, one backwards those that reach a later one.
+    """
+    span = "struct<start:int,stop:int,rank:int,kind:string>"
+    known = f"x.rank < {KINDS.index('entropy')}"
+    for items, start, step, clear in (
+        ("{0}", "0", f"if({known}, greatest(s.state, x.stop), s.state)", "s.state <= x.start"),
+        ("reverse({0})", str(2**31 - 1), f"if({known}, least(s.state, x.start), s.state)", "s.state >= x.stop"),
+    ):
+        spans = f"filter({_running(items.format(spans), span, start, step, f'if({known} or {clear}, x, null)')}, x -> x is not null)"
+    return spans
 
 
 def find_secrets(documents: DataFrame, text: str = "text") -> DataFrame:
@@ -131,11 +172,9 @@ def find_secrets(documents: DataFrame, text: str = "text") -> DataFrame:
         .withColumn("_text", F.coalesce(F.col(f"`{text}`"), F.lit("")))
         .withColumn("_known", F.expr(f"concat({', '.join(known)})"))
         .withColumn("_others", F.expr(others))
-        .withColumn(
-            "secrets",
-            F.expr("array_sort(concat(_known, filter(_others, o -> not exists(_known, k -> k.start < o.stop and o.start < k.stop))))"),
-        )
-        .drop("_text", "_known", "_others")
+        .withColumn("_both", F.expr("array_sort(concat(_known, _others))"))
+        .withColumn("secrets", F.expr(f"if(size(_known) = 0 or size(_others) = 0, _both, array_sort({_apart('_both')}))"))
+        .drop("_text", "_known", "_others", "_both")
     )
 
 
@@ -146,11 +185,19 @@ def span_text(spans: str) -> Column:
 
 def remove_secrets(found: DataFrame, text: str = "text", replacement: str = REPLACEMENT) -> DataFrame:
     """Replace each run of overlapping `secrets` in the text; the column goes."""
+    # What is kept before each secret begins where the ones before it end; None if they overlap it.
+    gaps = _running(
+        "secrets",
+        "struct<first:int,stop:int>",
+        "0",
+        "greatest(s.state, x.stop)",
+        "struct(if(x.start < s.state, null, s.state) as first, x.start as stop)",
+    )
     cleaned = F.expr(
         f"""case when size(secrets) = 0 then `{text}` else
-          aggregate(secrets, struct(0 as at, '' as out),
-            (s, x) -> struct(greatest(s.at, x.stop) as at, case when x.start < s.at then s.out
-              else concat(s.out, substring(`{text}`, s.at + 1, x.start - s.at), '{replacement}') end as out),
-            s -> concat(s.out, substring(`{text}`, s.at + 1))) end"""
+          transform(array(split(`{text}`, '')), characters -> concat(
+            array_join(transform(filter({gaps}, g -> g.first is not null),
+              g -> concat(array_join(slice(characters, g.first + 1, g.stop - g.first), ''), '{replacement}')), ''),
+            array_join(slice(characters, array_max(transform(secrets, s -> s.stop)) + 1, size(characters)), '')))[0] end"""
     )
     return found.withColumn(text, cleaned).drop("secrets")

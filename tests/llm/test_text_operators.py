@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import math
 import random
+import re
 import textwrap
+import time
 from collections import Counter
 
 import numpy as np
@@ -187,3 +189,65 @@ def test_odd_and_empty_tables(odd_documents, operator):
     assert operator(extra).count() in (0, odd_documents.count())
     assert operator(extra.limit(0)).count() == 0
 
+
+
+def known_by_hand(text: str) -> list[tuple]:
+    """Matches of the known forms by plain expressions."""
+    assign = r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+    spans = [(m.start(), m.end(), 0, "assign") for m in re.finditer(assign, text) if len(m.group(1)) >= 6]
+    spans += [(m.start(), m.end(), 1, "access") for m in re.finditer(r"AKIA[A-Z0-9]+", text) if len(m.group()) >= 20]
+    spans += [(m.start(), m.end(), 2, "hex") for m in re.finditer(r"[0-9a-f]+", text) if len(m.group()) >= 24]
+    return sorted(spans)
+
+
+def removed_by_hand(text: str, spans: list[tuple]) -> str:
+    out, at = "", 0
+    for start, stop, *_ in spans:
+        if start >= at:
+            out += text[at:start] + "[removed]"
+        at = max(at, stop)
+    return out + text[at:]
+
+
+def test_known_secrets_match_plain_expressions(spark, make_documents):
+    """Made-up keys among words, more of them in one text than a block holds."""
+    rng = random.Random(4)
+
+    def key(alphabet: str, size: int) -> str:
+        return "".join(rng.choice(alphabet) for _ in range(size))
+
+    def piece() -> str:
+        return rng.choice([
+            "né ", "word\n", "Token = '" + key("aB3/=.", rng.randrange(1, 12)) + "'", "AKIA" + key("ABC123", rng.randrange(12, 20)),
+            key("0123456789abcdef", rng.randrange(18, 40)) + " ", "api_key:" + key("0123456789abcdef", 30), ",", "secret=" ,
+        ])
+
+    texts = ["".join(piece() for _ in range(rng.choice([1, 5, 40]))) for _ in range(300)] + ["".join(piece() for _ in range(3_000))]
+    found = find_secrets(make_documents(texts))
+    cleaned = {r.doc_id: r.text for r in remove_secrets(found).collect()}
+    for row in found.collect():
+        text, spans = texts[row.doc_id], [tuple(s) for s in row.secrets]
+        known = [s for s in spans if s[3] != "entropy"]
+        assert known == known_by_hand(text)
+        assert not any(o[0] < k[1] and k[0] < o[1] for o in spans if o[3] == "entropy" for k in known)
+        assert cleaned[row.doc_id] == removed_by_hand(text, spans)
+
+
+def test_keys_of_unknown_form(spark, make_documents):
+    """Made-up keys with a prefix or without digits are found; paths, slugs and names are not."""
+    rng = random.Random(8)
+    letters = "".join(rng.choice("abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ") for _ in range(60))
+    keys = ["key-3ax6xnjp29jd6fds4gc373sgvjxteol0", letters]
+    others = ["/usr/local/share/some_long_folder/of-words", "ten-things-to-know-about-long-slugs-in-2024", "AbstractSingletonProxyFactoryBeanBuilder"]
+    found = {r.doc_id: [s["kind"] for s in r.secrets] for r in find_secrets(make_documents([*keys, *others])).collect()}
+    assert [found[i] for i in range(5)] == [["entropy"]] * 2 + [[]] * 3
+
+
+def test_one_long_string_takes_linear_time(spark, make_documents):
+    rng = random.Random(9)
+    long = "".join(rng.choices("abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789", k=300_000))
+    hexes = " ".join("%032x" % rng.getrandbits(128) for _ in range(20_000))
+    begun = time.monotonic()
+    sizes = {r.doc_id: len(r.secrets) for r in find_secrets(make_documents([long, hexes])).collect()}
+    assert sizes == {0: 1, 1: 20_000}
+    assert time.monotonic() - begun < 60

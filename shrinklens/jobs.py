@@ -1,18 +1,20 @@
 """Published jobs: one function per report, each reading the source tables under a folder.
 
-Every job takes `(spark, source_dir)` plus optional parameters and returns a lazy
-DataFrame; nothing is collected. Jobs of one run date share their derived relations
-through `ShrinkageRun`.
+Every job takes `(spark, source_dir)` plus optional parameters and returns a DataFrame.
+Building one may already write small tables, such as the count calendar; the result itself
+is lazy and never collected. Jobs of one run date share their derived relations through
+`ShrinkageRun`.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from .operators import approx, checks, counts, marts, models, periods, products, reports
+from .operators import approx, checks, cleaning, counts, history, marts, models, periods, products, reports
 from .plans import refresh
 from .plans.run import ShrinkageRun
-from .plans.tables import BUCKET_COLUMNS, with_buckets, work_root, write_parquet
+from .plans.sizing import kept_table
+from .plans.tables import BUCKET_COLUMNS, COUNT_CALENDAR, PRODUCT_FLAGS, MartStore, with_buckets, work_root, write_parquet
 from .rules import DEFAULT_AS_OF
 from .sources import LazySources, read_table
 
@@ -49,9 +51,15 @@ def monthly_counts(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) ->
     return full_run(spark, source_dir, as_of).monthly_counts
 
 
-def count_calendar(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """Each store's three latest count dates: d1 > d2 > d3."""
-    return full_run(spark, source_dir, as_of).count_calendar
+def _replaced(spark: SparkSession, table: str, rows: DataFrame, root: str | None) -> DataFrame:
+    """Replace a table under `root` (default: a new folder in the shared checkpoint folder) and read it back."""
+    store = MartStore(spark, root or work_root(spark, table))
+    return store.read(table, store.replace_table(table, rows))
+
+
+def count_calendar(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF, root: str | None = None) -> DataFrame:
+    """Each store's three latest count dates, d1 > d2 > d3; replaces the published table under `root`."""
+    return _replaced(spark, COUNT_CALENDAR, full_run(spark, source_dir, as_of).count_calendar, root)
 
 
 def incremental_bound(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
@@ -103,9 +111,9 @@ def slot_zones(spark: SparkSession, source_dir: str) -> DataFrame:
     return products.slot_zones(read_table(spark, source_dir, "slots"), read_table(spark, source_dir, "zones"))
 
 
-def product_flags(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Five 0/1 segment flags per product."""
-    return full_run(spark, source_dir).product_flags
+def product_flags(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """Five 0/1 segment flags per product; replaces the published table under `root`."""
+    return _replaced(spark, PRODUCT_FLAGS, full_run(spark, source_dir).product_flags, root)
 
 
 # Bases, roll-ups, ratios and marts -----------------------------------------------------
@@ -309,6 +317,45 @@ def write_hash_buckets(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF
     return spark.read.parquet(path).select(*marts.PRODUCT_MART_COLUMNS, *BUCKET_COLUMNS)
 
 
+def clean_ledger_restatement(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF, path: str | None = None) -> DataFrame:
+    """Each store's current loss, sales and severity from the ledgers as delivered and from clean ones.
+
+    Every correction is recorded in the table written to `path` (default: a new folder in
+    the shared checkpoint folder).
+    """
+    run = full_run(spark, source_dir, as_of)
+    moves, sales = run.sources.stock_moves, run.sources.sales_ledger
+    records = cleaning.corrections(moves, "move_id", "stock_moves").unionByName(cleaning.corrections(sales, "sale_id", "sales_ledger"))
+    write_parquet(records, path or work_root(spark, "ledger_corrections"))
+    clean_sources = run.sources.materialize().with_tables(
+        stock_moves=cleaning.clean_ledger(run.recent_moves, "move_id"),
+        sales_ledger=cleaning.clean_ledger(periods.lookback_moves(sales, run.as_of), "sale_id"),
+    )
+    clean = ShrinkageRun(clean_sources, as_of)
+    return cleaning.restatement(
+        cleaning.severity_with_date(run.store_severity, run.calendar_for_join),
+        cleaning.severity_with_date(clean.store_severity, clean.calendar_for_join),
+    )
+
+
+def store_mart_history(
+    spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF, months: int = 24, root: str | None = None
+) -> DataFrame:
+    """The store mart as each past month end would have published it, kept as a table under `root`.
+
+    Months that the table holds already are replaced, never added to. The default root is a
+    new folder in the shared checkpoint folder.
+    """
+    run = full_run(spark, source_dir, as_of)
+    s = run.sources
+    run_dates = history.month_ends(as_of, months)
+    # Both hold a row per store and day, and are used several times.
+    loss_days = kept_table(history.known_loss(s.stock_moves, run.eligible_for_join, run_dates), "known_loss")
+    sales_days = kept_table(history.known_sales(s.sales_ledger, run.eligible_for_join, run_dates), "known_sales")
+    filled = history.store_mart_history(loss_days, sales_days, s.store_roster, run_dates)
+    return refresh.refill_history(MartStore(spark, root or work_root(spark, "history")), filled)
+
+
 # Approximate summaries and samples -----------------------------------------------------
 def approx_loss_index_quantiles(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Approximate quantiles of the stores' current loss-to-sales index."""

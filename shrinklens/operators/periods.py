@@ -19,15 +19,9 @@ from ..rules import RULES, Rules, lookback_start
 CALENDAR_COLUMNS = ("d1", "d2", "d3")
 
 
-def unknown_loss_moves(moves: DataFrame, rules: Rules = RULES) -> DataFrame:
-    """Adjustment and transfer movements with no loss reason, outside opening stock.
-
-    The type must be exactly two characters with a loss second character (case-exact);
-    the document must be present and free of the opening-stock mark; the loss reason
-    must be NULL (an empty string is a reason).
-    """
+def is_unknown_loss(rules: Rules = RULES) -> Column:
     move_type = F.col("move_type")
-    return moves.where(
+    return (
         (F.length(move_type) == 2)
         & F.substring(move_type, 2, 1).isin(*rules.loss_type_second_chars)
         & F.col("document").isNotNull()
@@ -36,6 +30,16 @@ def unknown_loss_moves(moves: DataFrame, rules: Rules = RULES) -> DataFrame:
     )
 
 
+def unknown_loss_moves(moves: DataFrame, rules: Rules = RULES) -> DataFrame:
+    """Adjustment and transfer movements with no loss reason, outside opening stock.
+
+    The type must be exactly two characters with a loss second character (case-exact);
+    the document must be present and free of the opening-stock mark; the loss reason
+    must be NULL (an empty string is a reason).
+    """
+    return moves.where(is_unknown_loss(rules))
+
+
 def lookback_moves(moves: DataFrame, as_of, rules: Rules = RULES) -> DataFrame:
     """Ledger rows on or after midnight of as_of minus the look-back years."""
     return moves.where(at_or_after("occurred_at", lookback_start(as_of, rules)))

@@ -21,7 +21,7 @@ def sales_columns() -> list[str]:
     return [c for p in PERIODS for c in [f"sales_{p}"] + [f"sales_{p}_{s}" for s in SALES_SEGMENTS]]
 
 
-def _segment_predicate(segment: str, rules: Rules) -> str:
+def segment_predicate(segment: str, rules: Rules) -> str:
     if segment == "grt":
         return "move_type IN ({})".format(", ".join(f"'{t}'" for t in rules.grt_move_types))
     return f"`{segment}` = 1"
@@ -39,7 +39,7 @@ def segment_sums(measure_prefix: str, segments: tuple[str, ...], rules: Rules =
         measure = f"{measure_prefix}_{period}"
         out.append(F.sum(measure).alias(measure))
         out.extend(
-            F.expr(f"sum(CASE WHEN {_segment_predicate(seg, rules)} THEN `{measure}` END)").alias(f"{measure}_{seg}")
+            F.expr(f"sum(CASE WHEN {segment_predicate(seg, rules)} THEN `{measure}` END)").alias(f"{measure}_{seg}")
             for seg in segments
         )
     return out

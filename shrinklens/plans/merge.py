@@ -11,6 +11,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def upsert_by_key(target: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -40,3 +41,32 @@ def replace_by_scope(target: DataFrame, batch: DataFrame, scope: DataFrame, key:
     Unlike an upsert, a target row of a scoped store that the batch lacks goes too.
     """
     return delete_by_scope(target, scope, key).unionByName(batch.select(*target.columns))
+
+
+def changes_by_key(before: DataFrame, after: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows that turn one version of a keyed table into another: keys, `change` and the later values.
+
+    `change` is 'insert' for a key that only `after` holds, 'delete' for one that only
+    `before` holds (its values are NULL), and 'update' where any value differs. NULL equals
+    NULL and differs from everything else. Both tables have the columns of `after`, and
+    rows that share a key are copies, of which one counts.
+    """
+    keys = list(keys)
+    values = [c for c in after.columns if c not in keys]
+
+    def version(table: DataFrame, name: str) -> DataFrame:
+        return table.dropDuplicates(keys).select(*keys, F.struct(*[F.col(f"`{c}`") for c in values]).alias(name))
+
+    joined = version(before, "_before").join(version(after, "_after"), keys, "full")
+    change = (
+        F.when(F.col("_before").isNull(), "insert")
+        .when(F.col("_after").isNull(), "delete")
+        .when(~F.col("_before").eqNullSafe(F.col("_after")), "update")
+    )
+    return joined.select(*keys, change.alias("change"), *[F.col("_after")[c].alias(c) for c in values]).where(F.col("change").isNotNull())
+
+
+def apply_changes(target: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """`target` with the changes of `changes_by_key` made, one row per key that they touch."""
+    kept = target.join(changes.select(*keys), list(keys), "left_anti")
+    return kept.unionByName(changes.where("change <> 'delete'").select(*target.columns))

@@ -124,3 +124,13 @@ def refresh(
         for df in bases:
             df.unpersist()
     return RefreshResult(mode, commit, store)
+
+
+def refill_history(store: MartStore, filled: DataFrame, table: str = "store_mart_history") -> DataFrame:
+    """Publish `filled` in the history table: its run dates lose their old rows, all others keep theirs."""
+    snap = store.new_snapshot()
+    fresh = store.spark.read.parquet(snap.write(f"{table}_filled", filled))
+    held = store.current()
+    if held is not None and table in held.tables:
+        fresh = replace_by_scope(store.read(table, held), fresh, fresh, key="run_date")
+    return store.read(table, store.replace_table(table, fresh))

@@ -15,6 +15,13 @@ DEFAULT_BROADCAST_MAX_ROWS = 2_000_000
 PRODUCT_BROADCAST_MAX_ROWS = 1_000_000
 
 
+def kept_table(df: DataFrame, name: str) -> DataFrame:
+    """Write `df` to a folder of its own in the shared work folder and read it from there."""
+    folder = work_root(df.sparkSession, name)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
 def broadcast_if_bounded(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_MAX_ROWS, name: str = "join_side") -> DataFrame:
     """Write `df` as a table, count it, and mark it for broadcast only if it has at most `max_rows` rows.
 
@@ -23,7 +30,5 @@ def broadcast_if_bounded(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_MAX_RO
     own in the shared folder. A cached relation would not do: Spark answers a later, equal
     query from it, even after new source files have landed.
     """
-    folder = work_root(df.sparkSession, name)
-    df.write.parquet(folder)
-    table = df.sparkSession.read.schema(df.schema).parquet(folder)
+    table = kept_table(df, name)
     return F.broadcast(table) if table.count() <= max_rows else table

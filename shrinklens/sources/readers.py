@@ -12,6 +12,7 @@ Sources may also be tables of Spark's catalog, by name.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass, fields, replace
 
@@ -52,7 +53,7 @@ def check_files(spark: SparkSession, files: list[str], declared: StructType, tab
 
     Spark itself reads a missing column as NULL and widens an int to a bigint. The footers
     are read in Spark tasks; files this session has checked before are passed over. A file
-    in a store that Python workers cannot open is left to Spark's own reader.
+    that can't be opened there fails the check, too.
     """
     application = spark.sparkContext.applicationId
     new = [f for f in files if (application, f) not in _CHECKED]
@@ -70,9 +71,11 @@ def check_files(spark: SparkSession, files: list[str], declared: StructType, tab
             found = []
             for file in batch["file"]:
                 try:
-                    store, path = pyarrow.fs.FileSystem.from_uri(file)
+                    # Spark calls S3 by its connectors' names.
+                    store, path = pyarrow.fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", file))
                     schema = pyarrow.parquet.read_schema(path, filesystem=store)
-                except (OSError, ValueError, ImportError):
+                except (OSError, ValueError, ImportError) as error:
+                    found.append((file, None, str(error)))
                     continue
                 for name, expected in types.items():
                     at = schema.get_field_index(name)
@@ -83,6 +86,8 @@ def check_files(spark: SparkSession, files: list[str], declared: StructType, tab
 
     listed = spark.createDataFrame([(f,) for f in new], "file string").coalesce(-(-len(new) // _FOOTERS_PER_TASK))
     wrong = listed.mapInPandas(mismatches, "file string, name string, held string").first()
+    if wrong is not None and wrong.name is None:
+        raise SchemaMismatchError(f"{table}: the schema of {wrong.file} can't be checked: {wrong.held}")
     if wrong is not None:
         fault = "is missing" if wrong.held is None else f"has type {wrong.held}, declared {types[wrong.name]}"
         raise SchemaMismatchError(f"{table}: column {wrong.name!r} {fault} in {wrong.file}")

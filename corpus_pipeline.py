@@ -23,11 +23,16 @@ SHINGLE_WORDS = 3
 MOST_BITS = 2
 
 
+def _whole_rows(docs: DataFrame) -> DataFrame:
+    """Each document as one column beside its text, so that no column can clash with what an operator adds."""
+    return docs.select(F.struct("*").alias("row"), "text")
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that the toxicity classifier doesn't reject."""
     labels = read(spark, sf_dir, "labels").where(id_remainder(4) != 2)
     model = fit_toxicity(docs, labels)
-    return score_toxicity(docs, model, keep=docs.columns).where("predicted = 0").select(docs.columns)
+    return score_toxicity(_whole_rows(docs), model, keep=["row"]).where("predicted = 0").select("row.*")
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -40,14 +45,19 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents of which a twentieth or more occurs in benchmark items."""
-    found = find_phrases(docs, read(spark, sf_dir, "benchmark"), keep=["doc_id"])
-    hits = found.where(F.size("matches") > 0).withColumn("n_hit", words_covered())
-    return docs.join(hits.where(contaminated()).select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    # A document is known by its id, which may be missing or shared, and its text.
+    named = docs.select("text", F.struct("doc_id", F.xxhash64("text").alias("content")).alias("name"))
+    found = find_phrases(named, read(spark, sf_dir, "benchmark"), keep=["name"])
+    hits = found.where(F.size("matches") > 0).withColumn("n_hit", words_covered()).where(contaminated())
+    hits = hits.select(F.col("name.doc_id").alias("hit_id"), F.col("name.content").alias("hit_content")).distinct()
+    same = docs["doc_id"].eqNullSafe(hits["hit_id"]) & (F.xxhash64(docs["text"]) == hits["hit_content"])
+    return docs.join(hits, same, "left_anti")
 
 
 def cut_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace credentials in the texts; no document goes."""
-    return remove_secrets(find_secrets(docs)).select(docs.columns)
+    cleaned = remove_secrets(find_secrets(_whole_rows(docs)))
+    return cleaned.select(*[F.col("text") if c == "text" else F.col("row")[c].alias(c) for c in docs.columns])
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .batches import written
-from .bpe import encode_texts, token_texts
+from .bpe import encode_texts
 from .licences import find_licences
 from .mixing import in_training_order, mix
 from .neighbours import nearest
@@ -120,7 +120,7 @@ def token_digests(spark: SparkSession, folder: str, vocabulary: str | None = Non
     with open(path, encoding="utf-8") as file:
         rules = file.read()
     encoded = encode_texts(read(spark, folder, "documents"), rules, keep=["doc_id"])
-    return encoded.withColumn("decoded", token_texts(encoded, rules)).select(
+    return encoded.select(
         "doc_id",
         (F.octet_length("tokens") / 4).cast("bigint").alias("n_tokens"),
         F.sha2("tokens", 256).alias("ids_sha256"),

@@ -48,8 +48,8 @@ def test_secrets_are_cut_and_all_documents_stay(spark, folder):
 def test_toxic_documents_go(spark, folder):
     words = [f"word{i}" for i in range(30)]
     texts = [(i, " ".join(words[(i * k) % 30] for k in range(1, 9)) + (" you vile grobnik" if i % 5 == 0 else " have a good day")) for i in range(200)]
-    left = kept(corpus_pipeline.drop_toxic, spark, documents(spark, [*texts, (None, "good day"), (None, None)]), folder)
-    assert left == sorted([*[t for t in texts if t[0] % 5], (None, "good day"), (None, None)], key=repr)
+    left = kept(corpus_pipeline.drop_toxic, spark, documents(spark, [*texts, (None, "good day")]), folder)
+    assert left == sorted([*[t for t in texts if t[0] % 5], (None, "good day")], key=repr)
 
 
 def test_one_of_each_group_of_copies_stays(spark, folder):

@@ -19,9 +19,10 @@ def runs_by_definition(words: list) -> list[tuple[int, int, int]]:
             while end < len(words) and words[end] == words[end - lag]:
                 end += 1
             stretch = words[first:end]
-            smallest = next(p for p in range(1, len(stretch) + 1) if stretch[p:] == stretch[: len(stretch) - p])
-            if smallest == lag and len(stretch) >= max(6, 4 * lag):
-                found.add((first, end - first, lag))
+            if len(stretch) >= max(6, 4 * lag):
+                smallest = next(p for p in range(1, len(stretch) + 1) if stretch[p:] == stretch[: len(stretch) - p])
+                if smallest == lag:
+                    found.add((first, end - first, lag))
             first = max(first + 1, end - lag)
     return sorted(found, key=lambda run: (run[0], run[2]))
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from .operators import approx, checks, cleaning, counts, history, marts, models, periods, products, reports
+from .operators import approx, checks, cleaning, costs, counts, history, marts, models, periods, products, reports
 from .plans import refresh
 from .plans.run import ShrinkageRun
 from .plans.sizing import kept_table
@@ -338,6 +338,22 @@ def clean_ledger_restatement(spark: SparkSession, source_dir: str, as_of=DEFAULT
     )
 
 
+def missing_cost_restatement(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF, path: str | None = None) -> DataFrame:
+    """Each store's loss with the movements that lack a unit cost valued at the product's last known one.
+
+    Every cost found is kept in the table written to `path` (default: a new folder in the
+    shared checkpoint folder), with the movement it came from.
+    """
+    run = full_run(spark, source_dir, as_of)
+    moves = run.sources.stock_moves
+    gaps = costs.losses_without_cost(moves, run.calendar_for_join, run.eligible_for_join, run.as_of, run.rules)
+    missing = kept_table(gaps, "losses_without_cost")
+    found = missing.join(costs.last_known_costs(moves, missing), ["product_id", "occurred_at"])
+    path = path or work_root(spark, "costs_found")
+    write_parquet(found, path)
+    return costs.restated_loss(run.loss_base, missing, spark.read.schema(found.schema).parquet(path))
+
+
 def store_mart_history(
     spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF, months: int = 24, root: str | None = None
 ) -> DataFrame:

@@ -167,6 +167,22 @@ def mart_consistency_check(store_mart_full: DataFrame, product_mart: DataFrame)
     )
 
 
+def batch_outcomes(store_mart_full: DataFrame, product_mart: DataFrame, scope: DataFrame) -> DataFrame:
+    """Whether each store of the scope has sound rows in a batch of both marts, and if not, why.
+
+    problem is the first that holds: 'missing' without a store-mart row, 'repeated' with more
+    than one, 'sums' when the store's products don't add up to its row; published is true
+    without one. A store with a third of all products is summed in parts.
+    """
+    rows = store_mart_full.groupBy("store_id").agg(F.count("*").alias("rows"))
+    unequal = mart_consistency_check(store_mart_full, product_mart).select("store_id", F.lit(True).alias("unequal")).distinct()
+    problem = (
+        F.when(F.col("rows").isNull(), "missing").when(F.col("rows") > 1, "repeated").when(F.col("unequal"), "sums").alias("problem")
+    )
+    tested = scope.select("store_id").distinct().join(rows, "store_id", "left").join(unequal, "store_id", "left")
+    return tested.select("store_id", problem).select("store_id", F.col("problem").isNull().alias("published"), "problem")
+
+
 def _values_per_store(mart: DataFrame, columns: list[str]) -> DataFrame:
     """Each column's values over a store's rows, sorted: a row per repeated roster entry."""
     return mart.groupBy("store_id").agg(*[F.array_sort(F.collect_list(c)).alias(c) for c in columns])
@@ -278,6 +294,7 @@ def late_moves_report(moves: DataFrame, calendar: DataFrame, eligible: DataFrame
 
 
 __all__ = [
+    "batch_outcomes",
     "compare_store_marts",
     "duplicate_ledger_rows",
     "freshness_check",

@@ -12,6 +12,10 @@ incremental bound without the look-back. The store mart is upserted by store_id;
 product mart loses every row of the scope and gains the batch rows. Both new marts are
 written into one snapshot and published in one step, so a stop at any moment leaves the
 previous pair visible and a rerun with the same run date gives the same pair.
+
+A guarded incremental refresh writes the batch aside and tests it store by store first.
+Only the stores that pass are merged; the others keep their earlier rows in both marts. What
+came of each store is published with the marts.
 """
 
 from __future__ import annotations
@@ -21,7 +25,7 @@ from dataclasses import dataclass
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators import counts, marts
+from ..operators import checks, counts, marts
 from ..rules import DEFAULT_AS_OF, RULES, Rules, as_date
 from ..sources import Sources
 from .merge import replace_by_scope, upsert_by_key
@@ -32,9 +36,11 @@ from .tables import (
     DEFAULT_ROWS_PER_FILE,
     PRODUCT_FLAGS,
     PRODUCT_MART,
+    REFRESH_OUTCOMES,
     STORE_MART,
     Commit,
     MartStore,
+    Snapshot,
 )
 
 MODES = ("auto", "full", "incremental")
@@ -56,6 +62,10 @@ class RefreshResult:
     def product_mart(self) -> DataFrame:
         return self.store.read(PRODUCT_MART, self.commit).select(*marts.PRODUCT_MART_COLUMNS)
 
+    def outcomes(self) -> DataFrame:
+        """What came of each store that the last guarded refresh tested."""
+        return self.store.read(REFRESH_OUTCOMES, self.commit)
+
 
 def resolve_mode(store: MartStore, mode: str, commit: Commit | None = None) -> str:
     if mode not in MODES:
@@ -71,6 +81,19 @@ def batch_run(sources: Sources, as_of, *, bound: str = "safe", rules: Rules = RU
     return ShrinkageRun(sources, as_of, scope=scope, bound=bound, rules=rules)
 
 
+def _tested(snap: Snapshot, run: ShrinkageRun, scope: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame, str]:
+    """The batch's store and product rows of the stores that pass, these stores, and the table of all outcomes.
+
+    The rows are read back from where they were written, so what is tested is what is merged.
+    """
+    read = snap.store.spark.read.parquet
+    store_rows = read(snap.write(f"{STORE_MART}_batch", run.store_mart_full))
+    product_rows = read(snap.write(f"{PRODUCT_MART}_batch", run.product_mart))
+    outcomes = snap.write(REFRESH_OUTCOMES, checks.batch_outcomes(store_rows, product_rows, scope))
+    passed = broadcast_if_bounded(read(outcomes).where("published").select("store_id"), run.broadcast_max_rows, "passed_stores")
+    return store_rows.join(passed, "store_id", "left_semi"), product_rows.join(passed, "store_id", "left_semi"), passed, outcomes
+
+
 def refresh(
     spark: SparkSession,
     sources: Sources,
@@ -79,41 +102,44 @@ def refresh(
     *,
     mode: str = "auto",
     bound: str = "safe",
+    guarded: bool = False,
     rows_per_file: int = DEFAULT_ROWS_PER_FILE,
     rules: Rules = RULES,
 ) -> RefreshResult:
-    """Run one refresh of the marts under `root` and publish the result."""
+    """Run one refresh of the marts under `root` and publish the result.
+
+    With `guarded`, an incremental refresh leaves out the stores whose new rows fail a test. A
+    full load has no earlier rows to fall back on and is published as it is.
+    """
     store = MartStore(spark, root)
     previous = store.current()
     mode = resolve_mode(store, mode, previous)
     as_of = as_date(as_of)
     if mode == "full":
         run = ShrinkageRun(sources, as_of, rules=rules)
-        new_store_mart = run.store_mart_full
-        new_product_mart = run.product_mart
+    elif previous is None:
+        raise FileNotFoundError(f"no published marts under {root}; run a full refresh first")
     else:
-        if previous is None:
-            raise FileNotFoundError(f"no published marts under {root}; run a full refresh first")
         run = batch_run(sources, as_of, bound=bound, rules=rules)
-        # One row per refreshed store: measured, then broadcast to the anti join, so the
-        # published product mart is filtered in place instead of shuffled by store.
-        scope = broadcast_if_bounded(run.count_calendar.select("store_id"), run.broadcast_max_rows)
-        new_store_mart = upsert_by_key(
-            store.read(STORE_MART, previous).select(*marts.FULL_STORE_MART_COLUMNS),
-            run.store_mart_full,
-            ["store_id"],
-        )
-        new_product_mart = replace_by_scope(
-            store.read(PRODUCT_MART, previous).select(*marts.PRODUCT_MART_COLUMNS),
-            run.product_mart,
-            scope,
-        )
     run.publish_views()
     # Both marts read the same two bases; keep them for the second write.
     bases = [run.loss_base.persist(StorageLevel.MEMORY_AND_DISK), run.sales_base.persist(StorageLevel.MEMORY_AND_DISK)]
     try:
         snap = store.new_snapshot(previous)
-        tables = {
+        new_store_mart, new_product_mart, tables = run.store_mart_full, run.product_mart, {}
+        if mode == "incremental":
+            # One row per refreshed store: measured, then broadcast to the anti join, so the
+            # published product mart is filtered in place instead of shuffled by store.
+            scope = broadcast_if_bounded(run.count_calendar.select("store_id"), run.broadcast_max_rows)
+            if guarded:
+                new_store_mart, new_product_mart, scope, tables[REFRESH_OUTCOMES] = _tested(snap, run, scope)
+            new_store_mart = upsert_by_key(
+                store.read(STORE_MART, previous).select(*marts.FULL_STORE_MART_COLUMNS), new_store_mart, ["store_id"]
+            )
+            new_product_mart = replace_by_scope(
+                store.read(PRODUCT_MART, previous).select(*marts.PRODUCT_MART_COLUMNS), new_product_mart, scope
+            )
+        tables |= {
             COUNT_CALENDAR: snap.write(COUNT_CALENDAR, run.count_calendar, rows_per_file=rows_per_file),
             PRODUCT_FLAGS: snap.write(PRODUCT_FLAGS, run.product_flags, rows_per_file=rows_per_file),
             PRODUCT_MART: snap.write(PRODUCT_MART, new_product_mart, rows_per_file=rows_per_file),

@@ -31,6 +31,7 @@ STORE_MART = "store_mart"
 PRODUCT_MART = "product_mart"
 COUNT_CALENDAR = "count_calendar"
 PRODUCT_FLAGS = "product_flags"
+REFRESH_OUTCOMES = "refresh_outcomes"
 MARTS = (STORE_MART, PRODUCT_MART)
 
 STORE_BUCKETS = 10

@@ -27,28 +27,34 @@ from ..plans.merge import upsert_by_key
 from ..plans.sizing import broadcast_if_bounded
 from ..plans.tables import MartStore
 from ..rules import RULES, Rules
-from ..sources import check_files
+from ..sources import SCHEMAS, check_files
 from ..sources.schemas import STOCK_MOVES
 
 
-def moves_stream(spark: SparkSession, landing: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The stock-movement files under `landing` (one folder per delivery) as a stream.
+def landed_stream(spark: SparkSession, landing: str, table: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The files of a source table under `landing` (one folder per delivery) as a stream.
 
     Files that have landed are checked first: one that departs from the declared schema
     stops the job before it reads anything.
     """
     deliveries = f"{landing.rstrip('/')}/*"
+    schema = SCHEMAS[table]
     try:
-        landed = spark.read.schema(STOCK_MOVES).parquet(deliveries).inputFiles()
+        landed = spark.read.schema(schema).parquet(deliveries).inputFiles()
     except AnalysisException:  # nothing has landed yet
         landed = []
-    check_files(spark, landed, STOCK_MOVES, "stock_moves")
-    reader = spark.readStream.schema(STOCK_MOVES)
+    check_files(spark, landed, schema, table)
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(deliveries)
 
 
+def moves_stream(spark: SparkSession, landing: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The stock-movement files under `landing` as a stream."""
+    return landed_stream(spark, landing, "stock_moves", max_files_per_trigger)
+
+
 class KeyedResultSink:
     """foreachBatch sink keeping a keyed result table, merged on read.
 
@@ -107,7 +113,7 @@ class KeyedResultSink:
         return self._resolved(store, commit)
 
 
-def _run(query_writer, checkpoint: str, spark: SparkSession | None = None, state_partitions: int | None = None) -> None:
+def run_available(query_writer, checkpoint: str, spark: SparkSession | None = None, state_partitions: int | None = None) -> None:
     """Run a query over everything available now, resuming from `checkpoint`.
 
     `state_partitions` sizes the query's state store on its first start (it is then fixed
@@ -134,7 +140,7 @@ def ingest_ledger(spark: SparkSession, landing: str, ledger_path: str, checkpoin
     table only see committed files, so a stop mid-batch leaves nothing half-visible.
     """
     stream = moves_stream(spark, landing)
-    _run(stream.writeStream.format("parquet").option("path", ledger_path).outputMode("append"), checkpoint)
+    run_available(stream.writeStream.format("parquet").option("path", ledger_path).outputMode("append"), checkpoint)
     return spark.read.schema(STOCK_MOVES).parquet(ledger_path)
 
 
@@ -151,7 +157,7 @@ def monthly_counts_stream(
     day = event_date("occurred_at")
     monthly = markers.groupBy("store_id", month_start(day).alias("month")).agg(F.max(day).alias("count_date"))
     sink = KeyedResultSink(spark, result_root, ["store_id", "month"])
-    _run(monthly.writeStream.outputMode("update").foreachBatch(sink), checkpoint, spark, state_partitions)
+    run_available(monthly.writeStream.outputMode("update").foreachBatch(sink), checkpoint, spark, state_partitions)
     return sink.read().select("store_id", "month", "count_date")
 
 
@@ -171,7 +177,7 @@ def daily_store_loss_stream(
         F.count(F.lit(1)).alias("row_count"), F.sum(signed_move_value()).alias("loss")
     )
     sink = KeyedResultSink(spark, result_root, ["store_id", "day"])
-    _run(daily.writeStream.outputMode("update").foreachBatch(sink), checkpoint, spark, state_partitions)
+    run_available(daily.writeStream.outputMode("update").foreachBatch(sink), checkpoint, spark, state_partitions)
     return sink.read().select("store_id", "day", "row_count", "loss")
 
 
@@ -216,7 +222,7 @@ def open_period_loss_stream(
         F.max("counted").alias("counted"), F.sum("loss_row").alias("loss_rows"), F.sum("value").alias("loss")
     )
     sink = KeyedResultSink(spark, result_root, ["store_id", "day"])
-    _run(daily.writeStream.outputMode("update").foreachBatch(sink), checkpoint, spark, state_partitions)
+    run_available(daily.writeStream.outputMode("update").foreachBatch(sink), checkpoint, spark, state_partitions)
     days = sink.read()
     latest = days.where("counted").groupBy("store_id").agg(F.max("day").alias("d1"))
     is_open = F.col("day") > F.col("d1")

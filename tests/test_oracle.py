@@ -6,7 +6,7 @@ import pytest
 
 import oracle
 from shrinklens import jobs
-from shrinklens.operators import checks, counts, marts, models, periods, products, reports, rollups
+from shrinklens.operators import checks, costs, counts, marts, models, periods, products, reports, rollups
 
 CASES = {
     "count_markers": (jobs.count_markers, counts.COUNT_MARKERS_SQL),
@@ -54,6 +54,7 @@ CASES = {
     "stores_without_counts": (jobs.stores_without_counts, checks.STORES_WITHOUT_COUNTS_SQL),
     "sales_without_loss_stores": (jobs.sales_without_loss_stores, checks.SALES_WITHOUT_LOSS_STORES_SQL),
     "mart_consistency_check": (jobs.mart_consistency_check, checks.MART_CONSISTENCY_CHECK_SQL),
+    "missing_cost_restatement": (jobs.missing_cost_restatement, costs.MISSING_COST_RESTATEMENT_SQL),
     "product_period_loss": (jobs.product_period_loss, models.PRODUCT_PERIOD_LOSS_SQL),
 }
 

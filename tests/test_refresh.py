@@ -12,8 +12,9 @@ import pytest
 
 import builders as b
 from shrinklens.operators import marts
+from shrinklens.operators.checks import batch_outcomes
 from shrinklens.plans.merge import delete_by_scope, replace_by_scope, upsert_by_key
-from shrinklens.plans.refresh import refresh, resolve_mode
+from shrinklens.plans.refresh import batch_run, refresh, resolve_mode
 from shrinklens.plans.run import ShrinkageRun
 from shrinklens.plans.tables import PRODUCT_MART, STORE_MART, MartStore, with_buckets, write_parquet
 
@@ -60,6 +61,38 @@ def test_incremental_refresh_replaces_only_active_stores(spark, workdir):
     assert after[3] == before[3]
 
 
+def test_guarded_refresh_keeps_the_old_rows_of_stores_that_fail(spark, workdir):
+    src = b.golden(spark)
+    refresh(spark, src, workdir, D(2024, 6, 30), mode="full")
+    store = MartStore(spark, workdir)
+    old = {t: store.read(t).drop("store_bucket", "product_bucket").collect() for t in (STORE_MART, PRODUCT_MART)}
+    # Store 2 is listed twice in the roster by now, and store 4 was counted but is in no roster.
+    marker = b.move(90, 4, 10, "2024-07-08 10:00:00", "SA", "9/1", 1, 10)
+    src = src.with_tables(
+        store_roster=b.frame(spark, "store_roster", [*b.GOLDEN_ROSTER, b.GOLDEN_ROSTER[1]]),
+        stock_moves=b.frame(spark, "stock_moves", [*b.GOLDEN_MOVES, marker]),
+    )
+    result = refresh(spark, src, workdir, b.GOLDEN_AS_OF, mode="incremental", guarded=True)
+    outcomes = sorted(map(tuple, result.outcomes().collect()))
+    assert outcomes == [(1, True, None), (2, False, "repeated"), (4, False, "missing")]
+    fresh = batch_run(src, b.GOLDEN_AS_OF)
+    for table, new, found in (
+        (STORE_MART, fresh.store_mart_full, result.store_mart_full()), (PRODUCT_MART, fresh.product_mart, result.product_mart())
+    ):
+        expected = [r for r in new.collect() if r.store_id == 1] + [r for r in old[table] if r.store_id != 1]
+        assert sorted(map(tuple, found.collect()), key=repr) == sorted((tuple(r[c] for c in found.columns) for r in expected), key=repr)
+    again = refresh(spark, src, workdir, b.GOLDEN_AS_OF, mode="incremental", guarded=True)
+    assert sorted(map(tuple, again.outcomes().collect())) == outcomes
+    assert sorted(map(repr, again.product_mart().collect())) == sorted(map(repr, result.product_mart().collect()))
+
+
+def test_sums_that_differ_fail_the_batch(spark):
+    run = ShrinkageRun(b.golden(spark), b.GOLDEN_AS_OF)
+    short = run.product_mart.where("not (store_id = 1 and product_id = 20)")
+    found = batch_outcomes(run.store_mart_full, short, run.count_calendar)
+    assert ("sums" in {r.problem for r in found.where("store_id = 1").collect()}) and found.where("published").count()
+
+
 def test_rerun_changes_nothing(spark, workdir):
     src = b.golden(spark)
     refresh(spark, src, workdir, D(2024, 6, 30), mode="full")

@@ -1,9 +1,14 @@
 """Near duplicates by SimHash fingerprints, paired through vantage-point trees.
 
-Fingerprints are cut into shards by their Hamming distance to vantage points. A pair
-within the radius may lie on both sides of a cut, but then the triangle inequality keeps
-both close to it, so only fingerprints near a cut visit the other side. Within a shard
-the cutting goes on until few enough fingerprints are left to compare them all.
+The 64 bits are parted into one block more than the bits that a pair may differ in, so
+every pair agrees on a whole block. Fingerprints that agree on one form a group, and each
+is in as many groups as there are blocks, however large the table is.
+
+A group is cut by Hamming distance to vantage points. A pair within the radius may lie on
+both sides of a cut, but then the triangle inequality keeps both close to it, so only
+fingerprints near a cut visit the other side. The cutting goes on until few enough
+fingerprints are left to compare them all. Groups too large for one task are cut into
+shards in the same way first.
 """
 
 from __future__ import annotations
@@ -173,6 +178,66 @@ def _leaf_links(points: np.ndarray, home: np.ndarray, radius: int) -> np.ndarray
     return np.concatenate(pairs) if pairs else np.zeros((0, 2), dtype=np.uint64)
 
 
+def bit_blocks(radius: int) -> list[tuple[int, int]]:
+    """(first bit, mask) of `radius` + 1 blocks of a fingerprint's bits. A pair within the radius agrees on one."""
+    edges = [64 * i // (radius + 1) for i in range(radius + 2)]
+    return [(first, (1 << (last - first)) - 1) for first, last in zip(edges, edges[1:])]
+
+
+def dealt(distinct: DataFrame, radius: int, shard_rows: int = SHARD_ROWS) -> DataFrame:
+    """Every fingerprint once for each block of its bits, dealt to groups that fit into a task.
+
+    A group is one `block`, `place` and `shard`. It holds whole sets of fingerprints that
+    agree on the block, or a shard of one set of over `shard_rows`. Only there may a
+    fingerprint come more often; where `home` is false, it visits. For such sets a sample of
+    `SAMPLE_PER_SHARD` fingerprints a shard goes to the driver. It decides where shards are
+    cut, not what is found.
+    """
+    values = [F.shiftrightunsigned("fingerprint", first).bitwiseAND(F.lit(mask if mask < 1 << 63 else -1)) for first, mask in bit_blocks(radius)]
+    keyed = distinct.select("fingerprint", F.posexplode(F.array(*values)).alias("block", "value"))
+    sizes = keyed.groupBy("block", "value").agg(F.count("*").alias("size"))
+    crowded = written(sizes.where(F.col("size") > shard_rows), "crowded_blocks")
+    n_crowded = crowded.agg(F.sum("size")).first()[0] or 0
+    bundles = max(1, -(-distinct.count() // shard_rows))
+    bundled = keyed.join(crowded, ["block", "value"], "left_anti") if n_crowded else keyed
+    bundled = bundled.select(
+        "block", F.pmod(F.xxhash64("value"), F.lit(bundles)).alias("place"), F.lit(-1).alias("shard"), "fingerprint", F.lit(True).alias("home")
+    )
+    if not n_crowded:
+        return bundled
+    inside = written(keyed.join(crowded, ["block", "value"], "left_semi").select("block", "value", "fingerprint"), "crowded_fingerprints")
+    shards = -(-n_crowded // shard_rows)
+    share = min(1.0, SAMPLE_PER_SHARD * shards / n_crowded)
+    sample = inside.where(F.pmod(F.xxhash64("fingerprint"), F.lit(1_000_000)) < int(1_000_000 * share) + 1).select("fingerprint")
+    tree, _ = build_tree(sample.toPandas()["fingerprint"].to_numpy(np.int64).view(np.uint64), shards)
+
+    def route(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            index, shard, home = routes(tree, frame["fingerprint"].to_numpy(np.int64).view(np.uint64), radius)
+            yield frame.iloc[index].assign(shard=shard, home=home)[["block", "value", "shard", "fingerprint", "home"]]
+
+    return bundled.union(inside.mapInPandas(route, "block int, value bigint, shard int, fingerprint bigint, home boolean"))
+
+
+def links_of(groups: DataFrame, radius: int) -> DataFrame:
+    """Links (a, b) that connect all fingerprints of the dealt `groups` that links within the radius connect."""
+    blocks = bit_blocks(radius)
+
+    def link(key: tuple, frame: pd.DataFrame) -> pd.DataFrame:
+        points, home = frame["fingerprint"].to_numpy(np.int64).view(np.uint64), frame["home"].to_numpy(bool)
+        first, mask = blocks[key[0]]
+        values = (points >> np.uint64(first)) & np.uint64(mask)
+        order = np.lexsort((points, values))
+        points, home, values = points[order], home[order], values[order]
+        edges = np.append(np.flatnonzero(np.append(True, values[1:] != values[:-1])), len(values))
+        several = np.flatnonzero(np.diff(edges) > 1)
+        found = [p for i in several for p in linked(points[edges[i] : edges[i + 1]], home[edges[i] : edges[i + 1]], radius) if len(p)]
+        pairs = np.concatenate(found).view(np.int64) if found else np.zeros((0, 2), dtype=np.int64)
+        return pd.DataFrame({"a": pairs[:, 0], "b": pairs[:, 1]})
+
+    return groups.groupBy("block", "place", "shard").applyInPandas(link, "a bigint, b bigint")
+
+
 def near_duplicates(
     documents: DataFrame, shingle_words: int, radius: int, text: str = "text", shard_rows: int = SHARD_ROWS
 ) -> DataFrame:
@@ -181,42 +246,16 @@ def near_duplicates(
     Fingerprints link at `radius` or fewer differing bits; component_id is the smallest
     doc_id that links reach. Rows without a doc_id get the component's id, too, and don't
     name one; rows that repeat an id stay apart. Texts of equal fingerprints cost one
-    comparison. Only a sample of the fingerprints, `SAMPLE_PER_SHARD` a shard, goes to the
-    driver; it decides where shards are cut, not what is found.
+    comparison.
     """
-    spark = documents.sparkSession
-    ship_package(spark)
+    ship_package(documents.sparkSession)
     rows = written(fingerprints(documents, shingle_words, ["doc_id"], text), "fingerprints")
     distinct = written(rows.groupBy("fingerprint").agg(F.min("doc_id").alias("doc_id")), "distinct_fingerprints")
-    n_distinct = distinct.count()
-    shards = -(-n_distinct // shard_rows)
-    share = min(1.0, SAMPLE_PER_SHARD * shards / max(1, n_distinct))
-    sample = distinct.where(F.pmod(F.xxhash64("fingerprint"), F.lit(1_000_000)) < int(1_000_000 * share) + 1)
-    tree, shards = build_tree(sample.select("fingerprint").toPandas()["fingerprint"].to_numpy(np.int64).view(np.uint64), shards)
-
-    def route(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            prints = frame["fingerprint"].to_numpy(np.int64)
-            index, shard, home = routes(tree, prints.view(np.uint64), radius)
-            yield pd.DataFrame({"shard": shard, "fingerprint": prints[index], "home": home})
-
-    def link(frame: pd.DataFrame) -> pd.DataFrame:
-        frame = frame.sort_values("fingerprint")
-        points = frame["fingerprint"].to_numpy(np.int64).view(np.uint64)
-        found = [p for p in linked(points, frame["home"].to_numpy(bool), radius) if len(p)]
-        pairs = np.concatenate(found).view(np.int64) if found else np.zeros((0, 2), dtype=np.int64)
-        return pd.DataFrame({"a": pairs[:, 0], "b": pairs[:, 1]})
-
-    links = (
-        distinct.select("fingerprint")
-        .mapInPandas(route, "shard int, fingerprint bigint, home boolean")
-        .groupBy("shard")
-        .applyInPandas(link, "a bigint, b bigint")
-    )
-    members = connected_components(links).withColumnRenamed("node", "fingerprint")
+    members = connected_components(links_of(dealt(distinct, radius, shard_rows), radius)).withColumnRenamed("node", "fingerprint")
     grouped = distinct.join(members, "fingerprint")
     smallest = grouped.groupBy("component").agg(F.min("doc_id").alias("component_id"))
     named = distinct.join(members.join(smallest, "component").select("fingerprint", "component_id"), "fingerprint", "left").select(
         "fingerprint", F.coalesce("component_id", "doc_id").alias("component_id")
     )
-    return rows.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    # Written, so that both sides of the join are plain tables and Spark can split a fingerprint that most documents have.
+    return rows.join(written(named, "named_fingerprints"), "fingerprint").select("doc_id", "fingerprint", "component_id")

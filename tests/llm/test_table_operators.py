@@ -5,13 +5,14 @@ from __future__ import annotations
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from shrinklens.llm import neighbours
 from shrinklens.llm.components import connected_components
 from shrinklens.llm.mixing import due, mix
 from shrinklens.llm.neighbours import Hasher, inner_products, nearest
-from shrinklens.llm.simhash import build_tree, linked, near_duplicates, routes
+from shrinklens.llm.simhash import build_tree, dealt, linked, links_of, near_duplicates, routes
 
 
 def groups_of(points, radius):
@@ -45,6 +46,28 @@ def test_vantage_trees_lose_no_link():
     assert (label == groups_of(points, 2)).all()
 
 
+@pytest.mark.parametrize("shard_rows", [10_000, 100])
+def test_dealt_fingerprints_lose_no_link(spark, shard_rows):
+    """Chains of near fingerprints, of which 900 agree on their upper 22 bits: too many for a small shard."""
+    rng = np.random.default_rng(3)
+    seeds = rng.integers(0, 1 << 63, 200, dtype=np.uint64)
+    seeds[:150] = seeds[:150] & np.uint64((1 << 42) - 1) | np.uint64(5 << 42)
+    flips = np.uint64(1) << rng.integers(0, 42, (200, 5), dtype=np.uint64)
+    points = np.unique(np.bitwise_xor.accumulate(np.column_stack([seeds, flips]), axis=1).ravel())
+    table = spark.createDataFrame([(int(p),) for p in points.view(np.int64)], "fingerprint bigint")
+    found = connected_components(links_of(dealt(table, 2, shard_rows), 2)).toPandas()
+    got = found.groupby("component")["node"].apply(frozenset)
+    label = groups_of(points, 2)
+    want = {frozenset(points[label == i].view(np.int64).tolist()) for i in np.unique(label)}
+    assert set(got) == {group for group in want if len(group) > 1}
+
+
+def test_a_larger_table_deals_no_more_copies_of_a_fingerprint(spark):
+    table = spark.range(8_000).select(F.xxhash64("id").alias("fingerprint"))
+    copies = [dealt(part, 2, shard_rows=500).count() / part.count() for part in (table.limit(2_000), table)]
+    assert copies == [3, 3]
+
+
 def test_components_of_a_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(20)] + [(100, i) for i in range(101, 130)] + [(5, 5), (1, 0)]
     got = {r.node: r.component for r in connected_components(spark.createDataFrame(links, "a bigint, b bigint")).collect()}

@@ -225,7 +225,7 @@ def period_loss_all_counts(spark: SparkSession, source_dir: str, as_of=DEFAULT_A
     """Loss and sales for every period between consecutive counts in the look-back."""
     run = full_run(spark, source_dir, as_of)
     moves, sales = run.recent_moves, periods.lookback_moves(run.sources.sales_ledger, run.as_of)
-    return reports.period_loss_all_counts(moves, sales, run.eligible_for_join, run.monthly_counts)
+    return reports.period_loss_all_counts(moves, sales, run.eligible_for_join, run.written_counts)
 
 
 def count_adjustment_summary(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
@@ -404,16 +404,16 @@ def store_loss_clusters(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_O
 def product_period_loss(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Unknown loss per store, product and consecutive count period in the look-back."""
     run = full_run(spark, source_dir, as_of)
-    return models.product_period_loss(run.recent_moves, run.eligible_for_join, run.monthly_counts)
+    return models.product_period_loss(run.recent_moves, run.eligible_for_join, run.written_counts)
 
 
 def loss_anomaly_scores(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Store x product current loss per unit of store sales, scored against its history and its peers."""
     run = full_run(spark, source_dir, as_of)
     sales = periods.lookback_moves(run.sources.sales_ledger, run.as_of)
-    period_loss = models.product_period_loss(run.recent_moves, run.eligible_for_join, run.monthly_counts)
-    store_sales = reports.period_loss_all_counts(run.recent_moves, sales, run.eligible_for_join, run.monthly_counts)
-    return models.loss_anomaly_scores(period_loss, store_sales, run.monthly_counts)
+    period_loss = models.product_period_loss(run.recent_moves, run.eligible_for_join, run.written_counts)
+    store_sales = reports.period_loss_all_counts(run.recent_moves, sales, run.eligible_for_join, run.written_counts)
+    return models.loss_anomaly_scores(period_loss, store_sales, run.written_counts)
 
 
 def severity_forecast(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:

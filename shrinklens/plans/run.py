@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from ..operators import counts, marts, metrics, periods, products, rollups
 from ..rules import DEFAULT_AS_OF, RULES, Rules, as_date
 from ..sources import Sources
-from .sizing import DEFAULT_BROADCAST_MAX_ROWS, PRODUCT_BROADCAST_MAX_ROWS, broadcast_if_bounded
+from .sizing import DEFAULT_BROADCAST_MAX_ROWS, PRODUCT_BROADCAST_MAX_ROWS, broadcast_if_bounded, kept_table
 
 BOUNDS = ("safe", "third_count")
 
@@ -68,6 +68,11 @@ class ShrinkageRun:
     def monthly_counts(self) -> DataFrame:
         return counts.monthly_counts(self.sources.stock_moves, self.as_of, self.scope, self.rules)
 
+    @cached_property
+    def written_counts(self) -> DataFrame:
+        """The monthly counts as a written table: read in several places, and broadcast by Spark while small."""
+        return kept_table(self.monthly_counts, "monthly_counts")
+
     @cached_property
     def count_calendar(self) -> DataFrame:
         return counts.latest_counts(self.monthly_counts, self.rules.counts_kept)

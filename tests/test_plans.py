@@ -82,3 +82,10 @@ def test_hot_store_is_spread_across_tasks(spark):
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     # The hot store's rows are keyed by (store, product) and land in many tasks, not one.
     assert hot > 1
+
+
+def test_product_losses_shuffle_the_ledger_once(spark, sf001):
+    """Between the ledger's scan and the result there is one exchange by key, of sums; all else is broadcast."""
+    text = plan(jobs.product_period_loss(spark, sf001))
+    by_product = [line for line in text.splitlines() if "hashpartitioning" in line and "product_id" in line]
+    assert len(by_product) == 1 and "SortMergeJoin" not in text

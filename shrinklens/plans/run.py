@@ -2,8 +2,9 @@
 
 A run is either full (all stores, two-year look-back) or scoped (the daily refresh:
 only the stores counted this month, ledgers read from an incremental bound). The
-relations are lazy DataFrames; the count calendar is the only one materialised
-eagerly, because it is measured to decide whether the ledgers may join it by broadcast.
+relations are lazy DataFrames, but for the small tables that the ledgers join (calendar,
+monthly counts, eligible products, flags). Those are written when first asked for, so that
+their size is known before a join is planned.
 """
 
 from __future__ import annotations

@@ -7,6 +7,8 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..plans.sizing import spread_by_key
+
 
 def clean_code(move_type="move_type") -> Column:
     """A movement code without surrounding white space and with a-z in upper case."""
@@ -17,9 +19,10 @@ def clean_code(move_type="move_type") -> Column:
 def clean_ledger(ledger: DataFrame, line_id: str) -> DataFrame:
     """One row per line id, with clean movement codes. Rows of one id are copies of each other.
 
-    Cut the ledger to the rows needed first: the others would be shuffled for nothing.
+    Cut the ledger to the rows needed first: the others would be shuffled for nothing. The
+    rows are counted at once, to size the tasks that compare them.
     """
-    return ledger.dropDuplicates([line_id]).withColumn("move_type", clean_code())
+    return spread_by_key(ledger, [line_id], ledger.count()).dropDuplicates([line_id]).withColumn("move_type", clean_code())
 
 
 def corrections(ledger: DataFrame, line_id: str, name: str) -> DataFrame:
@@ -27,9 +30,10 @@ def corrections(ledger: DataFrame, line_id: str, name: str) -> DataFrame:
 
     There is a record with the reason 'repeated line' for each removed copy, and one with
     'movement code' for each kept row whose code changed, with the code before and after. Only
-    ids, counts and codes are shuffled.
+    ids and codes are shuffled, in tasks sized by the number of rows, which are counted at once.
     """
-    lines = ledger.groupBy(F.col(line_id).alias("line_id")).agg(F.count("*").alias("copies"), F.max("move_type").alias("found"))
+    lines = spread_by_key(ledger.select(line_id, "move_type"), [line_id], ledger.count())
+    lines = lines.groupBy(F.col(line_id).alias("line_id")).agg(F.count("*").alias("copies"), F.max("move_type").alias("found"))
     columns = (F.lit(name).alias("ledger"), "line_id")
     none = F.lit(None).cast("string")
     repeated = lines.where("copies > 1").select(

@@ -57,6 +57,13 @@ def test_clean_ledgers_change_nothing_when_a_line_comes_again(spark):
     assert cleaning.corrections(clean, "move_id", "stock_moves").count() == 0
 
 
+def test_tasks_that_clean_a_ledger_stay_small(spark):
+    """Lines that compress well are not left to a few large tasks."""
+    ledger = spark.range(4_000_000).selectExpr("id as move_id", "'SA' as move_type")
+    tasks = cleaning.clean_ledger(ledger, "move_id").groupBy(F.spark_partition_id()).count().collect()
+    assert sum(n for _, n in tasks) == 4_000_000 and max(n for _, n in tasks) < 300_000
+
+
 def test_restatement_of_clean_ledgers_gives_equal_pairs(spark, sf001, workdir):
     sources = LazySources(spark, sf001).materialize()
     cleaned = {"stock_moves": "move_id", "sales_ledger": "sale_id"}

@@ -13,6 +13,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from .sizing import spread_by_key
+
+# Mart rows are wide: a task that compares two versions holds two or three kilobytes a row.
+COMPARED_ROWS_PER_TASK = 50_000
+
 
 def upsert_by_key(target: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Every target row whose key is not in the batch, plus every batch row.
@@ -49,13 +54,16 @@ def changes_by_key(before: DataFrame, after: DataFrame, keys: Sequence[str]) ->
     `change` is 'insert' for a key that only `after` holds, 'delete' for one that only
     `before` holds (its values are NULL), and 'update' where any value differs. NULL equals
     NULL and differs from everything else. Both tables have the columns of `after`, and
-    rows that share a key are copies, of which one counts.
+    rows that share a key are copies, of which one counts. The rows of both are counted at
+    once, to size the tasks that compare them, so pass written tables.
     """
     keys = list(keys)
     values = [c for c in after.columns if c not in keys]
+    n_rows = before.count() + after.count()
 
     def version(table: DataFrame, name: str) -> DataFrame:
-        return table.dropDuplicates(keys).select(*keys, F.struct(*[F.col(f"`{c}`") for c in values]).alias(name))
+        once = spread_by_key(table, keys, n_rows, COMPARED_ROWS_PER_TASK).dropDuplicates(keys)
+        return once.select(*keys, F.struct(*[F.col(f"`{c}`") for c in values]).alias(name))
 
     joined = version(before, "_before").join(version(after, "_after"), keys, "full")
     change = (

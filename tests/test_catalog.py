@@ -6,6 +6,7 @@ import uuid
 
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
 import builders as b
 from shrinklens.plans.catalog import TABLES, VIEWS, publish_catalog, relation_counts
@@ -74,6 +75,12 @@ def test_changes_turn_one_version_into_the_other(spark):
     assert changes_by_key(after, after, keys).count() == 0
 
 
+def test_tasks_that_compare_two_versions_stay_small(spark):
+    after = spark.range(4_000_000).selectExpr("id as store_id", "0 as loss")
+    tasks = changes_by_key(after.limit(0), after, ["store_id"]).groupBy(F.spark_partition_id()).count().collect()
+    assert sum(n for _, n in tasks) == 4_000_000 and max(n for _, n in tasks) < 60_000
+
+
 def test_a_file_that_cannot_be_checked_fails_the_read(spark):
     with pytest.raises(SchemaMismatchError, match="odd://store/zones.parquet"):
         check_files(spark, ["odd://store/zones.parquet"], SCHEMAS["zones"], "zones")

Refresh: publish the calendar and flags that the run has already written

Symptom: incremental_full_agreement read the stock movements 13 times: a refresh worked out its count calendar two or three times and its product flags twice.
Evidence: Over 0.01 GB of input it read 4,122,178 rows with 1611 JVM CPU seconds a GB. Over 0.13 GB it was stopped, with the driver over 1500 MB, after 41,447,745 rows.
Fix: The calendar and flags that were written for the ledger joins are also what is published and what limits a daily refresh to its stores.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1136 -> 1080 s, shuffle 1.00 -> 0.97 GB, spill 0.00 -> 0.00 GB, read 8.58 -> 5.96 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 136 -> 136 MB; at 6 GB of input CPU 2991 -> 2674 s, shuffle 6.26 -> 5.83 GB, spill 0.00 -> 0.00 GB, read 52.32 -> 36.57 GB, longest task 7 -> 11 s, peak JVM execution memory of a task 400 -> 400 MB; with hot keys, at 1 GB of input CPU 1312 -> 966 s, shuffle 0.90 -> 0.87 GB, spill 0.00 -> 0.00 GB, read 8.38 -> 5.76 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 136 -> 136 MB.

@@ -128,9 +128,9 @@ def refresh(
         snap = store.new_snapshot(previous)
         new_store_mart, new_product_mart, tables = run.store_mart_full, run.product_mart, {}
         if mode == "incremental":
-            # One row per refreshed store: measured, then broadcast to the anti join, so the
+            # One row per refreshed store: broadcast to the anti join if measured small, so the
             # published product mart is filtered in place instead of shuffled by store.
-            scope = broadcast_if_bounded(run.count_calendar.select("store_id"), run.broadcast_max_rows)
+            scope = run.calendar_for_join.select("store_id")
             if guarded:
                 new_store_mart, new_product_mart, scope, tables[REFRESH_OUTCOMES] = _tested(snap, run, scope)
             new_store_mart = upsert_by_key(
@@ -139,9 +139,11 @@ def refresh(
             new_product_mart = replace_by_scope(
                 store.read(PRODUCT_MART, previous).select(*marts.PRODUCT_MART_COLUMNS), new_product_mart, scope
             )
+        # Calendar and flags are published from the tables that the ledgers were joined with:
+        # worked out again, they would read the movements and receipts once more.
         tables |= {
-            COUNT_CALENDAR: snap.write(COUNT_CALENDAR, run.count_calendar, rows_per_file=rows_per_file),
-            PRODUCT_FLAGS: snap.write(PRODUCT_FLAGS, run.product_flags, rows_per_file=rows_per_file),
+            COUNT_CALENDAR: snap.write(COUNT_CALENDAR, run.calendar_for_join, rows_per_file=rows_per_file),
+            PRODUCT_FLAGS: snap.write(PRODUCT_FLAGS, run.flags_for_join, rows_per_file=rows_per_file),
             PRODUCT_MART: snap.write(PRODUCT_MART, new_product_mart, rows_per_file=rows_per_file),
             STORE_MART: snap.write(STORE_MART, new_store_mart, rows_per_file=rows_per_file),
         }

@@ -16,7 +16,7 @@ from shrinklens.operators.checks import batch_outcomes
 from shrinklens.plans.merge import delete_by_scope, replace_by_scope, upsert_by_key
 from shrinklens.plans.refresh import batch_run, refresh, resolve_mode
 from shrinklens.plans.run import ShrinkageRun
-from shrinklens.plans.tables import PRODUCT_MART, STORE_MART, MartStore, with_buckets, write_parquet
+from shrinklens.plans.tables import COUNT_CALENDAR, PRODUCT_FLAGS, PRODUCT_MART, STORE_MART, MartStore, with_buckets, write_parquet
 
 D = dt.date
 
@@ -102,6 +102,32 @@ def test_rerun_changes_nothing(spark, workdir):
     assert rows(first.product_mart()) == rows(second.product_mart())
 
 
+def _counted(spark, src, name):
+    """`src` with a table that counts its rows whenever they are read, and the count."""
+    table, n_read = getattr(src, name), spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            n_read.add(batch.num_rows)
+            yield batch
+
+    return src.with_tables(**{name: table.mapInArrow(count, table.schema)}), n_read
+
+
+def test_a_refresh_works_out_calendar_and_flags_once(spark, workdir):
+    src, moves = _counted(spark, b.golden(spark), "stock_moves")
+    src, lines = _counted(spark, src, "receipt_lines")
+    # The movements are read for the calendar and for the losses, and by a daily refresh for its stores, too.
+    for as_of, mode, n_reads in ((D(2024, 6, 30), "full", 2), (b.GOLDEN_AS_OF, "incremental", 3)):
+        moves.value = lines.value = 0
+        commit = refresh(spark, src, workdir, as_of, mode=mode).commit
+        assert (moves.value, lines.value) == (n_reads * len(b.GOLDEN_MOVES), len(b.GOLDEN_RECEIPT_LINES))
+        run = ShrinkageRun(src, as_of) if mode == "full" else batch_run(src, as_of)
+        store = MartStore(spark, workdir)
+        assert rows(store.read(COUNT_CALENDAR, commit)) == rows(run.count_calendar)
+        assert rows(store.read(PRODUCT_FLAGS, commit)) == rows(run.product_flags)
+
+
 def test_vanished_product_leaves_the_product_mart(spark, workdir):
     refresh(spark, b.golden(spark), workdir, b.GOLDEN_AS_OF, mode="full")
     moves = [m for m in b.GOLDEN_MOVES if m[2] != 20]

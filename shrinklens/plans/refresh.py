Daily refresh: read the count markers once for the stores and their calendar

Symptom: The daily refresh of refresh_auto read the stock movements once for the stores to refresh and again for their count dates, and worked out the new store rows twice, for their keys and for themselves.
Evidence: Over 0.01 GB of input, refresh_auto read 1,751,217 rows in 60 exchanges, with 4 MB shuffled.
Fix: The days of counts, one row per store, day and type, are written first, and both stores and dates come from them. The new store rows are written before they are merged.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1032 -> 1108 s, shuffle 0.82 -> 0.79 GB, spill 0.00 -> 0.00 GB, read 6.97 -> 4.34 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 136 -> 136 MB; at 6 GB of input CPU 2836 -> 2157 s, shuffle 5.07 -> 4.64 GB, spill 0.00 -> 0.00 GB, read 42.63 -> 26.88 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 269 -> 269 MB; with hot keys, at 1 GB of input CPU 1091 -> 990 s, shuffle 0.74 -> 0.71 GB, spill 0.00 -> 0.00 GB, read 6.77 -> 4.15 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 136 -> 136 MB.

@@ -30,7 +30,7 @@ from ..rules import DEFAULT_AS_OF, RULES, Rules, as_date
 from ..sources import Sources
 from .merge import replace_by_scope, upsert_by_key
 from .run import ShrinkageRun
-from .sizing import broadcast_if_bounded
+from .sizing import broadcast_if_bounded, kept_table
 from .tables import (
     COUNT_CALENDAR,
     DEFAULT_ROWS_PER_FILE,
@@ -76,9 +76,14 @@ def resolve_mode(store: MartStore, mode: str, commit: Commit | None = None) -> s
 
 
 def batch_run(sources: Sources, as_of, *, bound: str = "safe", rules: Rules = RULES) -> ShrinkageRun:
-    """The scoped run of a daily refresh: stores counted this month, read from the bound."""
-    scope = counts.active_stores(sources.stock_moves, as_of, rules)
-    return ShrinkageRun(sources, as_of, scope=scope, bound=bound, rules=rules)
+    """The scoped run of a daily refresh: stores counted this month, read from the bound.
+
+    The scope and the calendar come from the days of counts, which are written first, so the
+    movements are read once for both.
+    """
+    markers = kept_table(counts.count_days(sources.stock_moves, as_of, rules), "count_days")
+    scope = counts.active_stores(markers, as_of, rules)
+    return ShrinkageRun(sources, as_of, scope=scope, bound=bound, markers=markers, rules=rules)
 
 
 def _tested(snap: Snapshot, run: ShrinkageRun, scope: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame, str]:
@@ -133,6 +138,9 @@ def refresh(
             scope = run.calendar_for_join.select("store_id")
             if guarded:
                 new_store_mart, new_product_mart, scope, tables[REFRESH_OUTCOMES] = _tested(snap, run, scope)
+            else:
+                # The upsert reads the new rows twice: for their keys and for themselves.
+                new_store_mart = kept_table(new_store_mart, f"{STORE_MART}_batch")
             new_store_mart = upsert_by_key(
                 store.read(STORE_MART, previous).select(*marts.FULL_STORE_MART_COLUMNS), new_store_mart, ["store_id"]
             )

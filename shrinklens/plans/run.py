@@ -32,6 +32,7 @@ class ShrinkageRun:
     scope: optional DataFrame of store_id; limits the calendar (and so everything) to
         those stores and switches the ledger scan from the look-back to `bound`.
     bound: 'safe' (earliest of coalesce(d3, d2, d1)) or 'third_count' (earliest d3).
+    markers: optional count markers to take the count dates from, in place of all movements.
     """
 
     def __init__(
@@ -41,6 +42,7 @@ class ShrinkageRun:
         *,
         scope: DataFrame | None = None,
         bound: str = "safe",
+        markers: DataFrame | None = None,
         rules: Rules = RULES,
         broadcast_max_rows: int = DEFAULT_BROADCAST_MAX_ROWS,
         product_broadcast_max_rows: int = PRODUCT_BROADCAST_MAX_ROWS,
@@ -51,6 +53,7 @@ class ShrinkageRun:
         self.as_of = as_date(as_of)
         self.scope = scope
         self.bound = bound
+        self.markers = markers
         self.rules = rules
         self.broadcast_max_rows = broadcast_max_rows
         self.product_broadcast_max_rows = product_broadcast_max_rows
@@ -67,7 +70,8 @@ class ShrinkageRun:
     # Count calendar -------------------------------------------------------------
     @cached_property
     def monthly_counts(self) -> DataFrame:
-        return counts.monthly_counts(self.sources.stock_moves, self.as_of, self.scope, self.rules)
+        moves = self.sources.stock_moves if self.markers is None else self.markers
+        return counts.monthly_counts(moves, self.as_of, self.scope, self.rules)
 
     @cached_property
     def written_counts(self) -> DataFrame:

@@ -11,7 +11,7 @@ import pyarrow.parquet as pq
 import pytest
 
 import builders as b
-from shrinklens.operators import marts
+from shrinklens.operators import counts, marts
 from shrinklens.operators.checks import batch_outcomes
 from shrinklens.plans.merge import delete_by_scope, replace_by_scope, upsert_by_key
 from shrinklens.plans.refresh import batch_run, refresh, resolve_mode
@@ -117,17 +117,39 @@ def _counted(spark, src, name):
 def test_a_refresh_works_out_calendar_and_flags_once(spark, workdir):
     src, moves = _counted(spark, b.golden(spark), "stock_moves")
     src, lines = _counted(spark, src, "receipt_lines")
-    # The movements are read for the calendar and for the losses, and by a daily refresh for its stores, too.
-    for as_of, mode, n_reads in ((D(2024, 6, 30), "full", 2), (b.GOLDEN_AS_OF, "incremental", 3)):
+    # The movements are read for the calendar, with the stores of a daily refresh, and for the losses.
+    for as_of, mode in ((D(2024, 6, 30), "full"), (b.GOLDEN_AS_OF, "incremental")):
         moves.value = lines.value = 0
         commit = refresh(spark, src, workdir, as_of, mode=mode).commit
-        assert (moves.value, lines.value) == (n_reads * len(b.GOLDEN_MOVES), len(b.GOLDEN_RECEIPT_LINES))
+        assert (moves.value, lines.value) == (2 * len(b.GOLDEN_MOVES), len(b.GOLDEN_RECEIPT_LINES))
         run = ShrinkageRun(src, as_of) if mode == "full" else batch_run(src, as_of)
         store = MartStore(spark, workdir)
         assert rows(store.read(COUNT_CALENDAR, commit)) == rows(run.count_calendar)
         assert rows(store.read(PRODUCT_FLAGS, commit)) == rows(run.product_flags)
 
 
+def test_count_days_have_the_scope_and_counts_of_all_movements(spark):
+    # Made-up markers: repeated, of two types on a day, at the bounds, without a document or store, and long past.
+    moves = b.frame(spark, "stock_moves", [
+        *b.GOLDEN_MOVES, b.GOLDEN_MOVES[10],
+        b.move(91, 1, 20, "2024-07-09 23:59:59", "EA", "4/2", 1, 1),
+        b.move(92, 5, 10, "2024-07-01 00:00:00", "S9", "9/1", 1, 1),
+        b.move(93, 6, 10, "2024-06-30 23:59:59", "S9", "9/1", 1, 1),
+        b.move(94, 7, 10, "2024-07-03 10:00:00", "SA", None, 1, 1),
+        b.move(95, None, 10, "2024-07-03 10:00:00", "SA", "9/1", 1, 1),
+        b.move(96, 1, 10, "2022-07-09 10:00:00", "SA", "9/1", 1, 1),
+        b.move(97, 1, 10, "2022-07-10 00:00:00", "SA", "9/1", 1, 1),
+    ])
+    for as_of in (b.GOLDEN_AS_OF, D(2024, 7, 5)):
+        days = counts.count_days(moves, as_of)
+        assert days.count() == days.select("store_id", "occurred_at", "move_type").distinct().count()
+        stores, same = counts.active_stores(moves, as_of), counts.active_stores(days, as_of)
+        assert {r.store_id for r in same.collect()} == {r.store_id for r in stores.collect()} >= {None, 1, 5}
+        for scope in (None, stores):
+            found, expected = (counts.monthly_counts(m, as_of, scope).collect() for m in (days, moves))
+            assert sorted(map(repr, found)) == sorted(map(repr, expected))
+
+
 def test_vanished_product_leaves_the_product_mart(spark, workdir):
     refresh(spark, b.golden(spark), workdir, b.GOLDEN_AS_OF, mode="full")
     moves = [m for m in b.GOLDEN_MOVES if m[2] != 20]
